@@ -94,3 +94,27 @@ def rank_within(df: DataFrame, group: list[str], by: list[tuple[str, bool]],
     if row_number:
         ranked = ranked.withColumn(row_number, (F.col("_gpos") - F.col("_gstart") + 1).cast("int"))
     return ranked.drop("_gpos", "_gstart", "_tstart")
+
+
+def running_sums_before(df: DataFrame, group: list[str], seq: str, values: dict[str, str],
+                        chunk: int = 1_000_000) -> DataFrame:
+    """For each row, the sums of ``values`` over earlier rows of its group.
+
+    ``seq`` is a dense 1-based position (see :func:`with_positions`), unique within a
+    group. Rows are cut into chunks of ``chunk`` consecutive positions: a window runs
+    inside each (group, chunk), and the totals of earlier chunks are added from a
+    table with one row per (group, chunk). Neither step holds more than ``chunk``
+    rows, or ``N / chunk`` chunk totals, of one group in a task.
+    ``values`` maps output names to input columns.
+    """
+    cut = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
+    keys = [*group, "_chunk"]
+    inside = Window.partitionBy(*keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    local = cut.select("*", *[F.coalesce(F.sum(col).over(inside), F.lit(0)).alias(f"_l_{out}")
+                              for out, col in values.items()])
+    totals = cut.groupBy(*keys).agg(*[F.sum(col).alias(f"_t_{out}") for out, col in values.items()])
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{out}").over(earlier), F.lit(0)).alias(f"_c_{out}")
+                                     for out in values])
+    joined = local.join(carries, keys)
+    return joined.select(*df.columns, *[(F.col(f"_l_{out}") + F.col(f"_c_{out}")).alias(out) for out in values])
