@@ -96,25 +96,59 @@ def rank_within(df: DataFrame, group: list[str], by: list[tuple[str, bool]],
     return ranked.drop("_gpos", "_gstart", "_tstart")
 
 
-def running_sums_before(df: DataFrame, group: list[str], seq: str, values: dict[str, str],
-                        chunk: int = 1_000_000) -> DataFrame:
-    """For each row, the sums of ``values`` over earlier rows of its group.
-
-    ``seq`` is a dense 1-based position (see :func:`with_positions`), unique within a
-    group. Rows are cut into chunks of ``chunk`` consecutive positions: a window runs
-    inside each (group, chunk), and the totals of earlier chunks are added from a
-    table with one row per (group, chunk). Neither step holds more than ``chunk``
-    rows, or ``N / chunk`` chunk totals, of one group in a task.
-    ``values`` maps output names to input columns.
+def running_before(df: DataFrame, group: list[str], seq: str, values: dict[str, tuple[str, str]],
+                   chunk: int = 1_000_000) -> DataFrame:
+    """For each row, aggregates of columns over the earlier rows of its group.
+
+    ``values`` maps an output name to ``(column, "sum" | "max")``; sums of no rows
+    are 0 and maxima of no rows are null. ``seq`` is a dense 1-based position (see
+    :func:`with_positions`), unique within a group. Rows are cut into chunks of
+    ``chunk`` consecutive positions: a window runs inside each (group, chunk), and the
+    aggregates of earlier chunks come from a table with one row per (group, chunk).
+    Neither step holds more than ``chunk`` rows, or ``N / chunk`` chunk totals, of one
+    group in a task.
     """
+    agg = {"sum": F.sum, "max": F.max}
     cut = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
     keys = [*group, "_chunk"]
     inside = Window.partitionBy(*keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    local = cut.select("*", *[F.coalesce(F.sum(col).over(inside), F.lit(0)).alias(f"_l_{out}")
-                              for out, col in values.items()])
-    totals = cut.groupBy(*keys).agg(*[F.sum(col).alias(f"_t_{out}") for out, col in values.items()])
+    local = cut.select("*", *[agg[op](col).over(inside).alias(f"_l_{out}") for out, (col, op) in values.items()])
+    totals = cut.groupBy(*keys).agg(*[agg[op](col).alias(f"_t_{out}") for out, (col, op) in values.items()])
     earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{out}").over(earlier), F.lit(0)).alias(f"_c_{out}")
-                                     for out in values])
+    carries = totals.select(*keys, *[agg[op](f"_t_{out}").over(earlier).alias(f"_c_{out}")
+                                     for out, (col, op) in values.items()])
     joined = local.join(carries, keys)
-    return joined.select(*df.columns, *[(F.col(f"_l_{out}") + F.col(f"_c_{out}")).alias(out) for out in values])
+    merged = []
+    for out, (_, op) in values.items():
+        lo, ca = F.col(f"_l_{out}"), F.col(f"_c_{out}")
+        if op == "sum":
+            merged.append((F.coalesce(lo, F.lit(0)) + F.coalesce(ca, F.lit(0))).alias(out))
+        else:
+            merged.append(F.greatest(lo, ca).alias(out))
+    return joined.select(*df.columns, *merged)
+
+
+def running_sums_before(df: DataFrame, group: list[str], seq: str, values: dict[str, str],
+                        chunk: int = 1_000_000) -> DataFrame:
+    """Sums of ``values`` (output name to column) over earlier rows of each group."""
+    return running_before(df, group, seq, {out: (col, "sum") for out, col in values.items()}, chunk)
+
+
+def previous_in_order(df: DataFrame, group: list[str], order: list, columns: list[str],
+                      prefix: str = "prev_") -> DataFrame:
+    """Attach the previous row's ``columns`` within each group, in ``order`` (a total order).
+
+    Rows get dense positions; the previous row is the one at position - 1 when it is in
+    the same group. The match is an equi-join on a unique position, so a group of any
+    size is spread over all tasks.
+    """
+    pos = with_positions(df, [*group, *order], out="_p")
+    prev = pos.select((F.col("_p") + 1).alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in group],
+                      *[F.col(c).alias(prefix + c) for c in columns])
+    joined = pos.join(prev, "_p", "left")
+    same = F.lit(True)
+    for g in group:
+        same = same & F.col(f"_g_{g}").eqNullSafe(F.col(g))
+    return joined.select(*df.columns,
+                         *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in columns],
+                         (~F.coalesce(same, F.lit(False))).alias("_first_in_group"))
