@@ -30,6 +30,7 @@ from pyspark.sql import Window
 from emporia.functions.dates import utc_date
 from emporia.functions.money import MONEY, apply_discount, line_revenue
 from emporia.functions.ordering import running_sums_before, with_positions
+from emporia.operators.maintenance import apply_defaults
 from emporia.session import checkpoint_dir
 
 CHECK_ORDER = ["length_mismatch", "invalid_promo", "unknown_customer", "unknown_address",
@@ -268,13 +269,14 @@ def place_orders(inp: CheckoutInputs, existing_orders: DataFrame, chunk: int = 1
                 .join(totals, "request_id", "left")
                 .select("request_id", "outcome", "order_id", F.col("total_amount").cast(MONEY))
                 .orderBy("request_id"))
-    new_orders = (inp.requests.join(totals, "request_id")
-                  .join(accepted.select("request_id", "promo_id"), "request_id")
-                  .select("order_id", "customer_id", "address_id", "promo_id", F.lit("new").alias("status"),
-                          F.col("total_amount").cast("decimal(12,2)").alias("total_amount"),
-                          F.col("requested_at").alias("created_at"),
-                          F.lit(None).cast("timestamp").alias("shipped_at"),
-                          F.lit(None).cast("timestamp").alias("delivered_at")))
+    # New headers carry only what the request decides; status and the rest take the
+    # table's declared defaults.
+    new_orders = apply_defaults(
+        inp.requests.join(totals, "request_id")
+        .join(accepted.select("request_id", "promo_id"), "request_id")
+        .select("order_id", "customer_id", "address_id", "promo_id", "total_amount",
+                F.col("requested_at").alias("created_at")),
+        "shop_orders")
     stock_taken = acc_lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("taken"))
     promo_uses = (accepted.filter(F.col("discount_pct") > 0).groupBy("promo_id")
                   .agg(F.count(F.lit(1)).cast("int").alias("uses")))

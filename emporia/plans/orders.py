@@ -47,6 +47,12 @@ def place_orders(spark: SparkSession, store_dir: str) -> DataFrame:
     return checkout.place_orders(inputs(s), s["shop_orders"])["outcomes"]
 
 
+def apply_defaults(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Order headers a checkout run appends, with the declared defaults filled in."""
+    s = _store(spark, store_dir)
+    return checkout.place_orders(inputs(s), s["shop_orders"])["orders"].orderBy("order_id")
+
+
 def decrement_stock(spark: SparkSession, store_dir: str) -> DataFrame:
     s = _store(spark, store_dir)
     run = checkout.place_orders(inputs(s), s["shop_orders"])
