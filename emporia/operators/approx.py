@@ -31,7 +31,7 @@ def approx_distinct_buyers_per_product(store: Store, rsd: float = BUYERS_RSD,
 
     Products whose estimate is below ``exact_below`` get an exact count instead.
     """
-    orders = counted(store.clean_orders()).select("order_id", "customer_id")
+    orders = store.counted_orders().select("order_id", "customer_id")
     lines = store["order_items"].select("order_id", "product_id").join(orders, "order_id")
     est = lines.groupBy("product_id").agg(F.approx_count_distinct("customer_id", rsd).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select("product_id")
@@ -44,7 +44,7 @@ def approx_distinct_buyers_per_product(store: Store, rsd: float = BUYERS_RSD,
 
 def approx_order_value_percentiles(store: Store, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of counted order totals per UTC month."""
-    orders = counted(store.clean_orders()).withColumn("month", utc_month("created_at"))
+    orders = store.counted_orders().withColumn("month", utc_month("created_at"))
     q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (orders.groupBy("month")
             .agg(F.count(F.lit(1)).alias("orders_count"), q.alias("_q"))

@@ -52,7 +52,7 @@ def customer_running_total(store: Store, chunk_seconds: int = 60) -> DataFrame:
     into later chunks through a table with one row per chunk.
     """
     cust = store.clean_customers().select("customer_id", "first_name", "last_name")
-    orders = (counted(store.clean_orders())
+    orders = (store.counted_orders()
               .select("order_id", "customer_id", "created_at", "total_amount")
               .join(cust.select("customer_id"), "customer_id", "left_semi")
               .withColumn("_chunk", F.floor(F.unix_micros("created_at") / F.lit(chunk_seconds * 1_000_000))))
@@ -102,7 +102,7 @@ def rfm_segments(store: Store, as_of: str = "2025-01-01", labels: dict | None =
     rather than an unpartitioned window.
     """
     names = dict(RFM_LABELS, **(labels or {}))
-    per = (counted(store.clean_orders())
+    per = (store.counted_orders()
            .groupBy("customer_id")
            .agg(F.max("created_at").alias("_last"), F.count(F.lit(1)).alias("frequency"),
                 F.sum("total_amount").alias("monetary"))
@@ -142,7 +142,7 @@ def customer_stats(store: Store) -> DataFrame:
 
 def customer_lifetime_value(store: Store) -> DataFrame:
     """Per customer: counted spend, orders, active span in days and average order value."""
-    per = (counted(store.clean_orders()).groupBy("customer_id")
+    per = (store.counted_orders().groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_spent"),
                 F.min("created_at").alias("first_order_at"),
                 F.max("created_at").alias("last_order_at")))
@@ -162,7 +162,7 @@ def customer_lifetime_value(store: Store) -> DataFrame:
 
 def repeat_purchase_rate(store: Store, within_days: int = 90) -> DataFrame:
     """Per first-order month: new buyers, those who ordered again, and again within 90 days."""
-    orders = (counted(store.clean_orders())
+    orders = (store.counted_orders()
               .select("customer_id", F.struct("created_at", "order_id").alias("_key")))
     first = orders.groupBy("customer_id").agg(F.min("_key").alias("_first"),
                                                F.count(F.lit(1)).alias("_n"))
@@ -187,7 +187,7 @@ def wishlist_conversion(store: Store) -> DataFrame:
     """Share of wishlist entries later bought in a counted order, per month added."""
     entries = (store["wishlists"].groupBy("customer_id", "product_id")
                .agg(F.min("added_at").alias("added_at")))
-    orders = counted(store.clean_orders()).select("order_id", "customer_id", "created_at")
+    orders = store.counted_orders().select("order_id", "customer_id", "created_at")
     bought = (store.clean_items().select("order_id", "product_id")
               .join(orders, "order_id")
               .groupBy("customer_id", "product_id").agg(F.max("created_at").alias("_last_buy")))

@@ -21,7 +21,7 @@ from emporia.sources.store import Store, counted
 
 def rfm_features(store: Store, as_of: str = "2025-01-01") -> DataFrame:
     """Recency in days, order count and spend of counted orders, per customer id."""
-    return (counted(store.clean_orders()).groupBy("customer_id")
+    return (store.counted_orders().groupBy("customer_id")
             .agg(F.max("created_at").alias("_last"), F.count(F.lit(1)).alias("frequency"),
                  F.sum("total_amount").cast("double").alias("monetary"))
             .select("customer_id",

@@ -97,7 +97,7 @@ def order_line_price_audit(store: Store) -> DataFrame:
     """Order lines whose paid price differs from the list price in force at the order time."""
     orders = store.clean_orders().select("order_id", F.col("created_at").alias("ordered_at"))
     prods = store["products"].select("product_id", F.col("price").alias("stored_price"))
-    lines = (store.clean_items().filter(F.col("unit_price").isNotNull())
+    lines = (store.clean_items(F.col("unit_price").isNotNull())
              .join(orders, "order_id").join(prods, "product_id")
              .select("item_id", "order_id", "product_id", "unit_price", "ordered_at", "stored_price"))
     ups = usable_updates(store["price_updates"], store["products"]).select(

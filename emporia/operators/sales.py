@@ -25,8 +25,8 @@ from emporia.sources.store import Store, counted
 
 def counted_lines(store: Store, order_cols: tuple[str, ...] = ()) -> DataFrame:
     """Priced lines of existing, counted orders, with ``revenue`` and chosen order columns."""
-    orders = counted(store.clean_orders()).select("order_id", *order_cols)
-    lines = store.clean_items().filter(F.col("unit_price").isNotNull())
+    orders = store.counted_orders().select("order_id", *order_cols)
+    lines = store.clean_items(F.col("unit_price").isNotNull())
     return (lines.join(orders, "order_id")
             .withColumn("revenue", line_revenue()))
 
@@ -67,7 +67,7 @@ def revenue_moving_average(store: Store, window_days: int = 7) -> DataFrame:
 
     The window runs over the daily table, whose size is bounded by the calendar.
     """
-    daily = (counted(store.clean_orders())
+    daily = (store.counted_orders()
              .groupBy(utc_date("created_at").alias("day"))
              .agg(money_sum("total_amount").alias("revenue")))
     w = Window.orderBy("day").rowsBetween(-(window_days - 1), 0)
@@ -77,7 +77,7 @@ def revenue_moving_average(store: Store, window_days: int = 7) -> DataFrame:
 
 def monthly_growth(store: Store) -> DataFrame:
     """Monthly revenue and orders with growth against the previous month that had sales."""
-    monthly = (counted(store.clean_orders())
+    monthly = (store.counted_orders()
                .groupBy(utc_month("created_at").alias("month"))
                .agg(money_sum("total_amount").alias("revenue"),
                     F.count(F.lit(1)).alias("orders_count")))
@@ -102,12 +102,15 @@ def never_sold_products(store: Store) -> DataFrame:
 
 def top_products_by_revenue(store: Store, date_from: str, date_to: str,
                             limit: int = 10) -> DataFrame:
-    """Top products by line revenue of counted orders created between two UTC dates."""
-    day = utc_date("created_at")
-    orders = (counted(store.clean_orders())
-              .filter(day.between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date")))
+    """Top products by line revenue of counted orders created between two UTC dates.
+
+    The date range is applied as bounds on ``created_at`` so it reaches the scan.
+    """
+    start = utc_instant(f"{date_from}T00:00:00+00:00")
+    end = utc_instant(f"{date_to}T00:00:00+00:00") + F.make_dt_interval(F.lit(1))
+    orders = (store.counted_orders((F.col("created_at") >= start) & (F.col("created_at") < end))
               .select("order_id"))
-    lines = store.clean_items().filter(F.col("unit_price").isNotNull()).join(orders, "order_id")
+    lines = store.clean_items(F.col("unit_price").isNotNull()).join(orders, "order_id")
     agg = (lines.groupBy("product_id")
            .agg(F.sum("quantity").cast("long").alias("total_qty"),
                 money_sum(line_revenue()).alias("revenue")))
@@ -146,7 +149,7 @@ def _order_city(store: Store, orders: DataFrame) -> DataFrame:
 
 def city_revenue_ranking(store: Store) -> DataFrame:
     """Revenue, orders and buyers of counted orders per delivery city, ranked by revenue."""
-    orders = counted(store.clean_orders()).select("order_id", "customer_id", "address_id",
+    orders = store.counted_orders().select("order_id", "customer_id", "address_id",
                                                   "total_amount")
     per_city = (_order_city(store, orders).groupBy("city")
                 .agg(F.count(F.lit(1)).alias("orders_count"),
@@ -175,9 +178,9 @@ def order_status_funnel(store: Store) -> DataFrame:
 def promo_effectiveness(store: Store) -> DataFrame:
     """Per promo code: counted orders, buyers, revenue, line revenue and out-of-window orders."""
     promos = store["promo_codes"].select("promo_id", "code", "valid_from", "valid_until")
-    orders = (counted(store.clean_orders()).filter(F.col("promo_id").isNotNull())
+    orders = (store.counted_orders(F.col("promo_id").isNotNull())
               .select("order_id", "promo_id", "customer_id", "total_amount", "created_at"))
-    lines = (store.clean_items().filter(F.col("unit_price").isNotNull())
+    lines = (store.clean_items(F.col("unit_price").isNotNull())
              .join(orders.select("order_id"), "order_id", "left_semi")
              .groupBy("order_id").agg(F.sum(line_revenue()).alias("_line_rev")))
     day = utc_date("created_at")
@@ -207,8 +210,7 @@ def stock_days_of_cover(store: Store, as_of: str = "2025-01-01T00:00:00+00:00",
     """Units sold in the last ``days`` days per active product and how long its stock lasts."""
     end = utc_instant(as_of)
     start = end - F.make_dt_interval(F.lit(days))
-    orders = (counted(store.clean_orders())
-              .filter((F.col("created_at") >= start) & (F.col("created_at") < end))
+    orders = (store.counted_orders((F.col("created_at") >= start) & (F.col("created_at") < end))
               .select("order_id"))
     units = (store.clean_items().join(orders, "order_id")
              .groupBy("product_id").agg(F.sum("quantity").cast("long").alias("_units")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.schema import INPUT_TABLES, SCHEMAS
@@ -47,14 +47,22 @@ class Store:
         return Store(merged)
 
     # Deduplicated views. Copies of one key are promised identical, so collapsing
-    # on the key keeps exactly one of them and hashes on one column only.
-    def clean_orders(self) -> DataFrame:
-        return self["shop_orders"].dropDuplicates(["order_id"])
-
-    def clean_items(self) -> DataFrame:
+    # on the key keeps exactly one of them and hashes on one column only. Row filters
+    # go below the collapse (equivalent for identical copies), so they reach the scan.
+    def clean_orders(self, where: Column | None = None) -> DataFrame:
+        rows = self["shop_orders"] if where is None else self["shop_orders"].filter(where)
+        return rows.dropDuplicates(["order_id"])
+
+    def counted_orders(self, where: Column | None = None) -> DataFrame:
+        """Distinct orders that revenue reports count (see :func:`counted`)."""
+        cond = counted_condition() if where is None else counted_condition() & where
+        return self.clean_orders(cond)
+
+    def clean_items(self, where: Column | None = None) -> DataFrame:
         # Hash on order_id once: the same exchange serves the dedupe (order_id, item_id)
         # and the join to orders that nearly every line report does next.
-        return self["order_items"].repartition("order_id").dropDuplicates(["order_id", "item_id"])
+        rows = self["order_items"] if where is None else self["order_items"].filter(where)
+        return rows.repartition("order_id").dropDuplicates(["order_id", "item_id"])
 
     def clean_customers(self) -> DataFrame:
         return self["customers"].dropDuplicates(["customer_id"])
@@ -63,9 +71,11 @@ class Store:
         return self["price_updates"].dropDuplicates(["update_id"])
 
 
-def counted(orders: DataFrame) -> DataFrame:
-    """Orders that revenue reports count: status, compared exactly, not cancelled or refunded.
+def counted_condition() -> Column:
+    """Status, compared exactly, is neither cancelled nor refunded; malformed statuses count."""
+    return ~F.col("status").isin("cancelled", "refunded")
 
-    Malformed statuses count. A null status is not counted.
-    """
-    return orders.filter(~F.col("status").isin("cancelled", "refunded"))
+
+def counted(orders: DataFrame) -> DataFrame:
+    """Orders that revenue reports count. A null status is not counted."""
+    return orders.filter(counted_condition())
