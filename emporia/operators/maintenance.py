@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emporia.functions.draws import draw_int
 from emporia.functions.money import MONEY, apply_discount, line_revenue
 from emporia.functions.ordering import with_positions
-from emporia.schema import PAID_STATUSES, PAYMENT_METHODS, SCHEMAS
+from emporia.schema import PAID_STATUSES, PAYMENT_METHODS, PRIMARY_KEYS, REFERENTIAL_ACTIONS, SCHEMAS
 from emporia.sources.store import Store
 
 
@@ -128,35 +128,118 @@ def delete_blockers(store: Store) -> DataFrame:
     return blocked_c.unionByName(blocked_p).orderBy("table_name", "key")
 
 
+def delete_plan(store: Store, table: str, keys: DataFrame) -> dict[str, DataFrame]:
+    """Rows each table loses when ``keys`` (the primary-key values of ``table``) are deleted.
+
+    Deletes cascade along the declared cascading references until nothing new is
+    reached; the result maps each affected table to the key values it loses. The
+    reference graph is fixed and small, so the walk is a short loop of joins.
+    """
+    pk = PRIMARY_KEYS[table][0]
+    doomed = {table: keys.select(F.col(keys.columns[0]).alias(pk)).distinct()}
+    frontier = [table]
+    while frontier:
+        parent = frontier.pop()
+        for child, col, ref, action in REFERENTIAL_ACTIONS:
+            if ref != parent or action != "cascade" or child not in store.tables:
+                continue
+            child_pk = PRIMARY_KEYS[child]
+            hit = (store[child].join(doomed[parent].withColumnRenamed(PRIMARY_KEYS[parent][0], col), col, "left_semi")
+                   .select(*child_pk).distinct())
+            doomed[child] = doomed[child].unionByName(hit).distinct() if child in doomed else hit
+            if child != parent and len(child_pk) == 1:
+                frontier.append(child)
+    return doomed
+
+
+def delete_blockers_for(store: Store, doomed: dict[str, DataFrame]) -> DataFrame:
+    """Rows that forbid a planned delete: restricting references to a deleted row.
+
+    Returns ``(table_name, key, child_table, n_rows)``; a child row that is itself
+    deleted does not block.
+    """
+    out = []
+    for child, col, parent, action in REFERENTIAL_ACTIONS:
+        if action != "restrict" or parent not in doomed or child not in store.tables:
+            continue
+        rows = store[child]
+        if child in doomed:
+            rows = rows.join(doomed[child], PRIMARY_KEYS[child], "left_anti")
+        hits = (rows.join(doomed[parent].withColumnRenamed(PRIMARY_KEYS[parent][0], col), col, "left_semi")
+                .groupBy(F.col(col).alias("key"))
+                .agg(F.count_distinct(*PRIMARY_KEYS[child]).alias("n_rows")))
+        out.append(hits.select(F.lit(parent).alias("table_name"), "key", F.lit(child).alias("child_table"), "n_rows"))
+    if not out:
+        return store[next(iter(doomed))].sparkSession.createDataFrame(
+            [], "table_name string, key bigint, child_table string, n_rows bigint")
+    result = out[0]
+    for frame in out[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def delete_rows(store: Store, table: str, keys: DataFrame) -> tuple[Store, DataFrame, DataFrame]:
+    """Delete rows of ``table`` by primary key, following the declared references.
+
+    Returns the new store, the blockers and a summary ``(table_name, rows_removed,
+    rows_nulled)``. Cascading references delete child rows, set-null references null
+    the child column, and any restricting reference to a deleted row blocks the whole
+    delete, which then changes nothing.
+    """
+    doomed = delete_plan(store, table, keys)
+    blockers = delete_blockers_for(store, doomed)
+    if blockers.limit(1).count() > 0:
+        empty = blockers.sparkSession.createDataFrame([], "table_name string, rows_removed bigint, rows_nulled bigint")
+        return store, empty, blockers
+    changed, summary = {}, []
+    nulled_cols: dict[str, list[tuple[str, str]]] = {}
+    for child, col, parent, action in REFERENTIAL_ACTIONS:
+        if action == "set_null" and parent in doomed and child in store.tables:
+            nulled_cols.setdefault(child, []).append((col, parent))
+    for name in sorted(set(doomed) | set(nulled_cols)):
+        rows = store[name]
+        removed = F.lit(0).cast("long")
+        if name in doomed:
+            keys_of = doomed[name].withColumn("_gone", F.lit(True))
+            rows = rows.join(keys_of, PRIMARY_KEYS[name], "left")
+            removed = F.count(F.when(F.col("_gone"), 1))
+        nulled = F.lit(False)
+        for col, parent in nulled_cols.get(name, []):
+            tag = f"_null_{col}"
+            gone = doomed[parent].select(F.col(PRIMARY_KEYS[parent][0]).alias(col)).withColumn(tag, F.lit(True))
+            rows = rows.join(gone, col, "left").withColumn(col, F.when(F.col(tag).isNull(), F.col(col)))
+            nulled = nulled | F.coalesce(F.col(tag), F.lit(False))
+        rows = rows.withColumn("_nulled", nulled)
+        if "_gone" not in rows.columns:
+            rows = rows.withColumn("_gone", F.lit(None).cast("boolean"))
+        counts = rows.agg(removed.alias("rows_removed"),
+                          F.count(F.when(F.col("_nulled") & F.col("_gone").isNull(), 1)).alias("rows_nulled"))
+        summary.append(counts.select(F.lit(name).alias("table_name"), F.col("rows_removed").cast("long"),
+                                     F.col("rows_nulled").cast("long")))
+        changed[name] = rows.filter(F.col("_gone").isNull()).select(*store[name].columns)
+    report = summary[0]
+    for frame in summary[1:]:
+        report = report.unionByName(frame)
+    return store.replace(**changed), report.orderBy("table_name"), blockers
+
+
 def purge_deleted_customers(store: Store) -> tuple[Store, DataFrame]:
     """Hard-delete soft-deleted customers without orders, cascading to their rows.
 
     Returns the new store and a five-row summary of removed and nulled rows.
-    Customers with orders are blocked and stay untouched.
+    Customers with orders would block the delete, so they are not targets.
     """
     ordered = store["shop_orders"].select("customer_id").distinct()
     targets = (store["customers"].filter(F.col("is_deleted")).select("customer_id").distinct()
                .join(ordered, "customer_id", "left_anti"))
-    gone_addresses = store["addresses"].join(targets, "customer_id", "left_semi").select("address_id")
-    kept = {t: store[t].join(targets, "customer_id", "left_anti")
-            for t in ("customers", "addresses", "reviews", "wishlists")}
-    gone = gone_addresses.withColumn("_gone", F.lit(True))
-    orders = (store["shop_orders"].join(gone, "address_id", "left")
-              .withColumn("_nulled", F.coalesce("_gone", F.lit(False)))
-              .withColumn("address_id", F.when(~F.col("_nulled"), F.col("address_id"))))
-    summary = [
-        store[t].join(targets, "customer_id", "left_semi").agg(F.count(F.lit(1)).alias("rows_removed"))
-        .select(F.lit(t).alias("table_name"), "rows_removed", F.lit(0).cast("long").alias("rows_nulled"))
-        for t in ("customers", "addresses", "reviews", "wishlists")
-    ]
-    summary.append(orders.agg(F.count(F.when(F.col("_nulled"), 1)).alias("rows_nulled"))
-                   .select(F.lit("shop_orders").alias("table_name"), F.lit(0).cast("long").alias("rows_removed"),
-                           "rows_nulled"))
-    report = summary[0]
-    for frame in summary[1:]:
-        report = report.unionByName(frame)
-    new_store = store.replace(shop_orders=orders.drop("_gone", "_nulled"), **kept)
-    return new_store, report
+    scoped = Store({t: store[t] for t in ("customers", "addresses", "reviews", "wishlists", "shop_orders")})
+    new_store, summary, _ = delete_rows(scoped, "customers", targets)
+    names = store["customers"].sparkSession.createDataFrame(
+        [(t,) for t in ("customers", "addresses", "reviews", "wishlists", "shop_orders")], "table_name string")
+    report = (names.join(summary, "table_name", "left")
+              .select("table_name", F.coalesce("rows_removed", F.lit(0)).cast("long").alias("rows_removed"),
+                      F.coalesce("rows_nulled", F.lit(0)).cast("long").alias("rows_nulled")))
+    return store.replace(**new_store.tables), report
 
 
 # Declared column defaults; ``as_of`` stands for the current time.

@@ -100,6 +100,27 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("wishlists", "customer_id", "customers", "customer_id"),
 ]
 
+# What deleting a parent row does to rows referring to it:
+# (child table, child column, parent table, action).
+REFERENTIAL_ACTIONS: list[tuple[str, str, str, str]] = [
+    ("categories", "parent_id", "categories", "set_null"),
+    ("addresses", "customer_id", "customers", "cascade"),
+    ("products", "category_id", "categories", "restrict"),
+    ("products", "brand_id", "brands", "set_null"),
+    ("product_images", "product_id", "products", "cascade"),
+    ("price_history", "product_id", "products", "cascade"),
+    ("shop_orders", "customer_id", "customers", "restrict"),
+    ("shop_orders", "address_id", "addresses", "set_null"),
+    ("shop_orders", "promo_id", "promo_codes", "set_null"),
+    ("order_items", "order_id", "shop_orders", "cascade"),
+    ("order_items", "product_id", "products", "restrict"),
+    ("payments", "order_id", "shop_orders", "cascade"),
+    ("reviews", "product_id", "products", "cascade"),
+    ("reviews", "customer_id", "customers", "cascade"),
+    ("wishlists", "customer_id", "customers", "cascade"),
+    ("wishlists", "product_id", "products", "cascade"),
+]
+
 # Columns that may hold NULL; every other column of an audited table is required.
 NULLABLE: dict[str, set[str]] = {
     "brands": {"country"}, "categories": {"parent_id"}, "promo_codes": {"max_uses"},
