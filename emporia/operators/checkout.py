@@ -171,11 +171,11 @@ def allocate(inp: CheckoutInputs, numbered: DataFrame | None = None, chunk: int
         live = (live.withColumn("_taken", F.when(F.col("status") == ACCEPTED, F.col("d")).otherwise(F.lit(0)))
                 .withColumn("_asked", F.col("d")))
         sums = running_sums_before(live, ["kind", "rid"], "_seq", {"lo": "_taken", "hi": "_asked"}, chunk)
-        verdict = (sums.filter(F.col("status") == UNDECIDED)
+        decision = (sums.filter(F.col("status") == UNDECIDED)
                    .groupBy("request_id")
                    .agg(F.min(F.col("hi") + F.col("d") <= F.col("cap")).alias("_fits"),
                         F.max(F.col("lo") + F.col("d") > F.col("cap")).alias("_overflows")))
-        status = (status.join(verdict, "request_id", "left")
+        status = (status.join(decision, "request_id", "left")
                   .withColumn("status", F.when((F.col("status") == UNDECIDED) & F.col("_fits"), F.lit(ACCEPTED))
                               .when((F.col("status") == UNDECIDED) & F.col("_overflows"), F.lit(REJECTED))
                               .otherwise(F.col("status")))

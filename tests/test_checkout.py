@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from emporia.operators import reference_sql
+from emporia.operators import result_sql
 from emporia.plans import orders
 from tests.compare import assert_same
 from tests.serial_checkout import serial_place_orders
@@ -40,4 +40,4 @@ def test_allocation_accepts_exactly_the_accepted(spark, sf_small):
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_stateless_steps_match_sql(spark, request, name, which):
     store_dir = request.getfixturevalue(which)
-    assert_same(getattr(orders, name)(spark, store_dir), store_dir, reference_sql(name))
+    assert_same(getattr(orders, name)(spark, store_dir), store_dir, result_sql(name))

@@ -7,14 +7,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.operators import reference_sql
+from emporia.operators import result_sql
 from emporia.plans import generation
 from tests.compare import assert_same, normalized
 
 
 def test_sample_orders_matches_sql(spark, sf_small, odd_dir):
     for store_dir in (sf_small, odd_dir):
-        assert_same(generation.sample_orders(spark, store_dir), store_dir, reference_sql("sample_orders"))
+        assert_same(generation.sample_orders(spark, store_dir), store_dir, result_sql("sample_orders"))
 
 
 def test_generated_addresses(spark, sf_mid):

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from emporia.operators import pricing, reference_sql
+from emporia.operators import pricing, result_sql
 from emporia.plans import prices
 from emporia.schema import SCHEMAS
 from emporia.sources.store import Store
@@ -21,7 +21,7 @@ NAMES = ["price_history_from_updates", "apply_price_updates", "capture_price_cha
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_price_job_matches_sql(spark, request, name, which):
     store_dir = request.getfixturevalue(which)
-    assert_same(getattr(prices, name)(spark, store_dir), store_dir, reference_sql(name))
+    assert_same(getattr(prices, name)(spark, store_dir), store_dir, result_sql(name))
 
 
 def _tiny_store(spark, updates):
