@@ -33,6 +33,7 @@ from emporia.functions.ordering import running_sums_before, with_positions
 from emporia.operators.maintenance import apply_defaults
 from emporia.session import checkpoint_dir
 
+# Rejection reasons, in the order the checks run.
 CHECK_ORDER = ["length_mismatch", "invalid_promo", "unknown_customer", "unknown_address",
                "empty_order", "product_unavailable", "insufficient_stock", "invalid_quantity"]
 
@@ -241,8 +242,8 @@ def place_orders(inp: CheckoutInputs, existing_orders: DataFrame, chunk: int = 1
     line_reason = (positioned.filter(code.isNotNull()).groupBy("request_id")
                    .agg(F.min(F.struct(F.col("line_no"), code.alias("code"))).alias("_first"))
                    .select("request_id", F.element_at(
-                       F.array(F.lit("product_unavailable"), F.lit("insufficient_stock"),
-                               F.lit("invalid_quantity")), F.col("_first.code") + 1).alias("_line_reason")))
+                       F.array(*[F.lit(r) for r in CHECK_ORDER[-3:]]), F.col("_first.code") + 1)
+                       .alias("_line_reason")))
     flags = (_request_flags(inp.requests, inp.customers, inp.addresses)
              .join(bad_promo, "request_id", "left").join(line_reason, "request_id", "left")
              .join(acc_flag, "request_id", "left"))

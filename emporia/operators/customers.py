@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.dates import month_index, utc_date, utc_month
-from emporia.functions.money import MONEY, money_sum, ratio
+from emporia.functions.money import MONEY, ratio
 from emporia.functions.ordering import ntile_of, with_positions
-from emporia.sources.store import Store, counted
+from emporia.sources.store import Store
 
 # Default labels of the RFM segments, first matching rule wins.
 RFM_LABELS = {"vip": "vip", "promising_new": "promising_new", "lapsing_loyal": "lapsing_loyal",
