@@ -120,3 +120,9 @@ def test_checkout_sequence(golden):
     uses = {r.promo_id: r.times_used for r in checkout.record_promo_usage(golden["promo_codes"], run["promo_uses"]).collect()}
     assert uses == {1: 1}
     assert [r.order_id for r in run["outcomes"].collect() if r.order_id] == [105, 106, 107]
+
+
+def test_paths_root_first(golden):
+    ids = golden["categories"].sparkSession.createDataFrame([(3,)], "category_id long")
+    rows = hierarchy.category_paths(golden["categories"], ids, order="depth").collect()
+    assert rows[0].path == "Tech → Computers → Gaming"
