@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +45,8 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Every row written by the sink, with its ``batch_id``; empty if nothing was written."""
     try:
         return spark.read.option("basePath", root).parquet(f"{root}/batch_id=*")
-    except Exception:
+    except AnalysisException:
+        # No batch has been written yet, so the folder does not exist.
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
 
 
