@@ -256,8 +256,12 @@ def place_orders(inp: CheckoutInputs, existing_orders: DataFrame, chunk: int = 1
                .otherwise(F.col("_line_reason")))
     # Accepted orders: ids above the stored maximum in request order, totals at current prices.
     top = existing_orders.agg(F.max("order_id")).first()[0] or 0
-    ids = with_positions(accepted.select("request_id"), ["request_id"], out="_rank") \
-        .select("request_id", (F.lit(top) + F.col("_rank")).cast("long").alias("order_id"))
+    # Order ids follow request order without gaps: the stored maximum plus the number
+    # of accepted requests up to and including this one.
+    flagged = (numbered.select("request_id", "_seq").join(acc_flag, "request_id")
+               .withColumn("_one", F.lit(1)))
+    ids = (running_sums_before(flagged, [], "_seq", {"_before": "_one"}, chunk)
+           .select("request_id", (F.lit(top) + F.col("_before") + 1).cast("long").alias("order_id")))
     acc_lines = (lines.join(acc_flag, "request_id").join(prices, "product_id")
                  .select("request_id", "line_no", "product_id", "quantity", F.col("_price").alias("unit_price")))
     gross = acc_lines.groupBy("request_id").agg(F.sum(line_revenue()).alias("_gross"))
