@@ -93,7 +93,7 @@ def price_in_force(events: DataFrame, updates: DataFrame, key: str, at: str,
             .select(*events.columns, "asof_price"))
 
 
-def order_line_price_audit(store: Store) -> DataFrame:
+def order_line_price_audit(store: Store, chunk: int = 1_000_000) -> DataFrame:
     """Order lines whose paid price differs from the list price in force at the order time."""
     orders = store.clean_orders().select("order_id", F.col("created_at").alias("ordered_at"))
     prods = store["products"].select("product_id", F.col("price").alias("stored_price"))
@@ -102,7 +102,7 @@ def order_line_price_audit(store: Store) -> DataFrame:
              .select("item_id", "order_id", "product_id", "unit_price", "ordered_at", "stored_price"))
     ups = usable_updates(store["price_updates"], store["products"]).select(
         "update_id", "product_id", "changed_at", "new_price")
-    priced = price_in_force(lines, ups, "product_id", "ordered_at")
+    priced = price_in_force(lines, ups, "product_id", "ordered_at", chunk)
     list_price = F.coalesce(F.col("asof_price"), F.col("stored_price"))
     return (priced.withColumn("list_price", list_price)
             .filter(F.col("unit_price") != F.col("list_price"))

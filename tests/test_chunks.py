@@ -41,3 +41,9 @@ def test_stale_price_log_with_tiny_chunks(spark, sf_small):
     store = Store.open(spark, sf_small)
     assert normalized(pricing.price_changes_dropping_stale(store, chunk=3).collect()) == \
         normalized(pricing.price_changes_dropping_stale(store).collect())
+
+
+def test_price_audit_with_tiny_chunks(spark, sf_small):
+    store = Store.open(spark, sf_small)
+    assert normalized(pricing.order_line_price_audit(store, chunk=4).collect()) == \
+        normalized(pricing.order_line_price_audit(store).collect())
