@@ -32,39 +32,47 @@ def _store(spark: SparkSession, store_dir: str) -> Store:
 
 
 def gen_addresses(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One default address per customer and a second one for 40% of them."""
     return generate.gen_addresses(_store(spark, store_dir)["customers"], seed=SEED)
 
 
 def gen_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Products over the given categories (inner nodes too) and brands, repeatably."""
     s = _store(spark, store_dir)
     return generate.gen_products(spark, N_PRODUCTS, s["categories"], s["brands"], seed=SEED, as_of=AS_OF)
 
 
 def gen_product_images(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Numbered image links per product with a SKU."""
     return generate.gen_product_images(_store(spark, store_dir)["products"], n=IMAGES_PER_PRODUCT)
 
 
 def gen_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Order headers for existing customers, at their smallest address."""
     s = _store(spark, store_dir)
     return generate.gen_orders(spark, N_ORDERS, s["customers"], s["addresses"], seed=SEED, as_of=AS_OF)
 
 
 def gen_order_items(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One to four distinct products per order, quantity one to three, at the stored price."""
     s = _store(spark, store_dir)
     return generate.gen_order_items(s["shop_orders"], s["products"], seed=SEED)
 
 
 def gen_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Reviews for drawn (product, customer) pairs, one per pair."""
     s = _store(spark, store_dir)
     return generate.gen_reviews(spark, N_REVIEW_DRAWS, s["products"], s["customers"], seed=SEED, as_of=AS_OF)
 
 
 def gen_wishlists(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Wishlist entries for drawn (customer, product) pairs, one per pair."""
     s = _store(spark, store_dir)
     return generate.gen_wishlists(spark, N_WISHLIST_DRAWS, s["customers"], s["products"], seed=SEED, as_of=AS_OF)
 
 
 def sample_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Repeatable sample of distinct orders."""
     return generate.sample_orders(_store(spark, store_dir)["shop_orders"], p=SAMPLE_SHARE, seed=SAMPLE_SEED)
 
 

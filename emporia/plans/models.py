@@ -11,8 +11,10 @@ CLUSTERS = 4
 
 
 def customer_rfm_clusters(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Cluster customers on standardized recency, log order count and log spend."""
     return learn.customer_rfm_clusters(Store.open(spark, store_dir), k=CLUSTERS)
 
 
 def product_rating_model(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Fit a rating model on the training reviews; predictions for the held-out reviews."""
     return learn.product_rating_model(Store.open(spark, store_dir))

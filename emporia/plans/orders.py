@@ -24,25 +24,30 @@ def _store(spark: SparkSession, store_dir: str) -> Store:
 
 
 def validate_order_requests(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Requests failing a check that needs no stock or promo state, with the first reason."""
     s = _store(spark, store_dir)
     return checkout.validate_order_requests(s["order_requests"], s["customers"], s["addresses"], s["products"])
 
 
 def resolve_promos(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each request's promo code matched exactly, and whether it is valid as stored."""
     s = _store(spark, store_dir)
     return checkout.resolve_promos(s["order_requests"], s["promo_codes"]).orderBy("request_id")
 
 
 def price_order_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Priced lines at the current price of active products; null price otherwise."""
     s = _store(spark, store_dir)
     return checkout.price_order_lines(s["order_requests"], s["products"]).orderBy("request_id", "line_no")
 
 
 def allocate_stock(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Which valid requests serial admission in request order accepts, against stock and promo caps."""
     return checkout.allocate_stock(inputs(_store(spark, store_dir)))
 
 
 def place_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Checkout over all requests: outcome, new order id and total per request."""
     s = _store(spark, store_dir)
     return checkout.place_orders(inputs(s), s["shop_orders"])["outcomes"]
 
@@ -54,6 +59,7 @@ def apply_defaults(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def decrement_stock(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Product stock after the quantities of all accepted checkout requests."""
     s = _store(spark, store_dir)
     run = checkout.place_orders(inputs(s), s["shop_orders"])
     return checkout.decrement_stock(s["products"], run["stock"]).select("product_id", "stock_qty") \
@@ -61,6 +67,7 @@ def decrement_stock(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def record_promo_usage(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Promo use counters after the checkout run, one use per accepted discounted order."""
     s = _store(spark, store_dir)
     run = checkout.place_orders(inputs(s), s["shop_orders"])
     return checkout.record_promo_usage(s["promo_codes"], run["promo_uses"]).select("promo_id", "times_used") \

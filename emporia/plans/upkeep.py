@@ -22,62 +22,76 @@ def _store(spark: SparkSession, store_dir: str) -> Store:
 
 
 def check_primary_keys(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Primary keys present and held by one row only."""
     return quality.check_primary_keys(_store(spark, store_dir))
 
 
 def check_unique(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Unique keys other than the primary key: no value held by two distinct rows' keys."""
     return quality.check_unique(_store(spark, store_dir))
 
 
 def check_foreign_keys(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every non-null reference points at an existing parent key."""
     return quality.check_foreign_keys(_store(spark, store_dir))
 
 
 def check_not_null(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Required columns hold no null."""
     return quality.check_not_null(_store(spark, store_dir))
 
 
 def check_ranges(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Declared value ranges; a rule whose operands are null passes."""
     return quality.check_ranges(_store(spark, store_dir))
 
 
 def check_domains(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Order statuses outside the allowed list, compared exactly."""
     return quality.check_domains(_store(spark, store_dir))
 
 
 def check_type_bounds(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Declared string length limits, in characters."""
     return quality.check_type_bounds(_store(spark, store_dir))
 
 
 def recompute_order_totals(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each order's total becomes the sum of its line revenue (prices missing: skipped)."""
     s = _store(spark, store_dir)
     return (maintenance.recompute_order_totals(s.clean_orders(), s.clean_items())
             .select("order_id", "total_amount"))
 
 
 def apply_promo_discounts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Take the promo percentage off each order total, rounded once; no validity checks."""
     s = _store(spark, store_dir)
     return (maintenance.apply_promo_discounts(s.clean_orders(), s["promo_codes"])
             .select("order_id", "total_amount"))
 
 
 def finalize_order_totals(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Recompute totals from lines, then discount them: the load's step before payments."""
     return maintenance.finalize_order_totals(_store(spark, store_dir)).select("order_id", "total_amount")
 
 
 def derive_payments(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One payment per order for its total, paid or pending by status."""
     return maintenance.derive_payments(_store(spark, store_dir).clean_orders(), seed=PAYMENT_SEED)
 
 
 def ingest_reviews(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Keep one review per (product, customer): the earliest, then the smallest id."""
     return maintenance.ingest_reviews(_store(spark, store_dir)["reviews"])
 
 
 def ingest_wishlists(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Keep one wishlist row per (customer, product) with its earliest time."""
     return maintenance.ingest_wishlists(_store(spark, store_dir)["wishlists"])
 
 
 def assign_surrogate_keys(spark: SparkSession, store_dir: str) -> DataFrame:
+    """New order ids above the stored maximum, in request order, without gaps."""
     s = _store(spark, store_dir)
     return (maintenance.assign_surrogate_keys(s["order_requests"].select("request_id"), s["shop_orders"],
                                               key="order_id", order_by=["request_id"])
@@ -85,14 +99,17 @@ def assign_surrogate_keys(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def delete_blockers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Child rows that forbid deleting soft-deleted customers and inactive products."""
     return maintenance.delete_blockers(_store(spark, store_dir))
 
 
 def purge_deleted_customers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Hard-delete soft-deleted customers without orders, cascading to their rows."""
     return maintenance.purge_deleted_customers(_store(spark, store_dir))[1]
 
 
 def delete_empty_categories(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Drop categories no product uses; children of a dropped category become roots."""
     s = _store(spark, store_dir)
     return hierarchy.delete_empty_categories(s["categories"], s["products"])
 
