@@ -155,9 +155,9 @@ def city_revenue_ranking(store: Store) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("orders_count"),
                      F.count_distinct("customer_id").alias("customers"),
                      money_sum("total_amount").alias("revenue")))
-    # A null city is a group of its own; rank it through a non-null stand-in key.
-    keyed = per_city.withColumn("_city_key", F.coalesce(F.col("city"), F.lit("\u0000null")))
-    ranked = rank_within(keyed, [], [("revenue", True)], ["_city_key"], out="rank")
+    # Cities are unique after grouping (a null city is one group), so the city itself
+    # completes the order.
+    ranked = rank_within(per_city, [], [("revenue", True)], ["city"], out="rank")
     return (ranked.select("city", "orders_count", "customers", "revenue", "rank")
             .orderBy("rank", "city"))
 
