@@ -89,7 +89,9 @@ def repeats(contents: list[bytes], group: np.ndarray, length: int, digits: int =
         order = np.argsort(key, kind="stable")
         key, index = key[order], index[order]
         same = key[1:] == key[:-1]
-        grouped = np.append(same, False) | np.insert(same, 0, False)
+        grouped = np.zeros(len(key), bool)
+        grouped[1:] |= same
+        grouped[:-1] |= same
         key, index = key[grouped], index[grouped]
     # ``index`` follows the order of places, and the stable sorts have kept it in each group
     later = np.sort(index[1:][key[1:] == key[:-1]])

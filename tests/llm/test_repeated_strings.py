@@ -2,7 +2,9 @@
 
 import random
 
-from emporia.llm.repeated_strings import remove_repeats
+import numpy as np
+
+from emporia.llm.repeated_strings import remove_repeats, repeats
 
 
 def expected(texts, length):
@@ -44,3 +46,9 @@ def test_repeated_rows_and_empty_table(spark):
     rows = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeats(docs).collect())
     assert rows == [(0, 0), (0, 120), (1, 119), (1, 119)]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_windows_that_all_differ():
+    texts = [bytes(range(60, 170)), bytes(range(100, 210)), bytes(range(10, 115))]
+    assert repeats(texts, np.zeros(3, np.int64), 100) == []
+    assert repeats([texts[0], texts[1], texts[0]], np.zeros(3, np.int64), 100) == [(2, 0, 10)]
