@@ -43,3 +43,8 @@ def utc_instant(text: str) -> Column:
     delta = moment - datetime(1970, 1, 1, tzinfo=timezone.utc)
     micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
     return F.timestamp_micros(F.lit(micros))
+
+
+def plus_days(ts, days) -> Column:
+    """The instant ``days`` times 24 hours later, whatever the session time zone does meanwhile."""
+    return F.timestamp_micros(F.unix_micros(_col(ts)) + days * F.lit(_MICROS_PER_DAY))

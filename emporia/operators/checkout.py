@@ -140,9 +140,11 @@ def _candidates(inp: CheckoutInputs, numbered: DataFrame) -> DataFrame:
             .select("request_id", "_seq", "promo_id", "discount_pct"))
 
 
-def allocate(inp: CheckoutInputs, numbered: DataFrame | None = None, chunk: int = 1_000_000,
-             max_rounds: int = 10_000) -> DataFrame:
-    """Serial admission of candidates: ``(request_id, _seq, promo_id, discount_pct, accepted)``."""
+def allocate(inp: CheckoutInputs, numbered: DataFrame | None = None, chunk: int = 1_000_000) -> DataFrame:
+    """Serial admission of candidates: ``(request_id, _seq, promo_id, discount_pct, accepted)``.
+
+    Each round settles the earliest undecided request at least, so the rounds come to an end.
+    """
     spark = inp.requests.sparkSession
     checkpoint_dir(spark)
     numbered = numbered if numbered is not None else _numbered_requests(inp)
@@ -165,9 +167,7 @@ def allocate(inp: CheckoutInputs, numbered: DataFrame | None = None, chunk: int
     status = (cands.join(waiting, "request_id", "left")
               .withColumn("status", F.when(F.col("_waits"), F.lit(UNDECIDED)).otherwise(F.lit(ACCEPTED)))
               .drop("_waits").checkpoint(eager=True))
-    for _ in range(max_rounds):
-        if status.filter(F.col("status") == UNDECIDED).limit(1).count() == 0:
-            break
+    while not status.filter(F.col("status") == UNDECIDED).isEmpty():
         live = rows.join(status.select("request_id", "status").filter(F.col("status") != REJECTED), "request_id")
         live = (live.withColumn("_taken", F.when(F.col("status") == ACCEPTED, F.col("d")).otherwise(F.lit(0)))
                 .withColumn("_asked", F.col("d")))
@@ -181,8 +181,6 @@ def allocate(inp: CheckoutInputs, numbered: DataFrame | None = None, chunk: int
                               .when((F.col("status") == UNDECIDED) & F.col("_overflows"), F.lit(REJECTED))
                               .otherwise(F.col("status")))
                   .drop("_fits", "_overflows").checkpoint(eager=True))
-    else:
-        raise RuntimeError("allocation did not finish within the round limit")
     return status.withColumn("accepted", F.col("status") == ACCEPTED).drop("status")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.functions.dates import month_index, utc_date, utc_month
+from emporia.functions.dates import month_index, plus_days, utc_date, utc_month
 from emporia.functions.money import MONEY, ratio
 from emporia.functions.ordering import ntile_of, with_positions
 from emporia.sources.store import Store
@@ -55,7 +55,9 @@ def customer_running_total(store: Store, chunk_seconds: int = 60) -> DataFrame:
     orders = (store.counted_orders()
               .select("order_id", "customer_id", "created_at", "total_amount")
               .join(cust.select("customer_id"), "customer_id", "left_semi")
-              .withColumn("_chunk", F.floor(F.unix_micros("created_at") / F.lit(chunk_seconds * 1_000_000))))
+              .withColumn("_chunk", F.floor(F.unix_micros("created_at") / F.lit(chunk_seconds * 1_000_000)))
+              # dealt out by chunk as well, or all orders of a customer would meet in one task
+              .repartition("customer_id", "_chunk"))
     in_chunk = Window.partitionBy("customer_id", "_chunk")
     ordered = in_chunk.orderBy("created_at", "order_id")
     peers = in_chunk.orderBy("created_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -169,7 +171,7 @@ def repeat_purchase_rate(store: Store, within_days: int = 90) -> DataFrame:
     second = (orders.join(first.select("customer_id", "_first"), "customer_id")
               .filter(F.col("_key") > F.col("_first"))
               .groupBy("customer_id").agg(F.min("_key").alias("_second")))
-    limit = F.col("_first.created_at") + F.make_dt_interval(F.lit(within_days))
+    limit = plus_days(F.col("_first.created_at"), within_days)
     per_customer = (first.join(second, "customer_id", "left")
                     .select(utc_month(F.col("_first.created_at")).alias("first_month"),
                             (F.col("_n") >= 2).alias("_repeat"),

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.functions.dates import plus_days
 from emporia.functions.draws import draw_bits, draw_int, draw_unit
 from emporia.functions.ordering import with_positions
 from emporia.schema import SCHEMAS
@@ -44,7 +45,7 @@ def _pick(words: list[str], seed: int, name: str, key) -> F.Column:
 
 
 def _days_before(as_of: datetime, seed: int, name: str, key, max_days: int) -> F.Column:
-    return F.lit(as_of) - F.make_dt_interval(days=draw_int(seed, name, key, 0, max_days).cast("int"))
+    return plus_days(F.lit(as_of), -draw_int(seed, name, key, 0, max_days))
 
 
 def _numbered(ids: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.functions.dates import utc_date, utc_instant, utc_month
+from emporia.functions.dates import plus_days, utc_date, utc_instant, utc_month
 from emporia.functions.money import MONEY, line_revenue, money_sum, ratio
 from emporia.functions.ordering import rank_within
 from emporia.sources.store import Store
@@ -107,7 +107,7 @@ def top_products_by_revenue(store: Store, date_from: str, date_to: str,
     The date range is applied as bounds on ``created_at`` so it reaches the scan.
     """
     start = utc_instant(f"{date_from}T00:00:00+00:00")
-    end = utc_instant(f"{date_to}T00:00:00+00:00") + F.make_dt_interval(F.lit(1))
+    end = plus_days(utc_instant(f"{date_to}T00:00:00+00:00"), 1)
     orders = (store.counted_orders((F.col("created_at") >= start) & (F.col("created_at") < end))
               .select("order_id"))
     lines = store.clean_items(F.col("unit_price").isNotNull()).join(orders, "order_id")
@@ -135,8 +135,8 @@ def brand_revenue_share(store: Store) -> DataFrame:
     per_brand = (tagged.groupBy("month", "brand_id", "brand")
                  .agg(money_sum("revenue").alias("revenue"),
                       F.sum("units").cast("long").alias("units")))
-    month_total = per_brand.groupBy("month").agg(F.sum("revenue").alias("_month_total"))
-    return (per_brand.join(month_total, "month")
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))  # a row for each brand
+    return (per_brand.withColumn("_month_total", month_total)
             .withColumn("share_pct", ratio("revenue", "_month_total", 2, out="decimal(8,2)"))
             .select("month", "brand_id", "brand", "revenue", "units", "share_pct")
             .orderBy("month", "brand_id"))
@@ -209,7 +209,7 @@ def stock_days_of_cover(store: Store, as_of: str = "2025-01-01T00:00:00+00:00",
                         days: int = 90) -> DataFrame:
     """Units sold in the last ``days`` days per active product and how long its stock lasts."""
     end = utc_instant(as_of)
-    start = end - F.make_dt_interval(F.lit(days))
+    start = plus_days(end, -days)
     orders = (store.counted_orders((F.col("created_at") >= start) & (F.col("created_at") < end))
               .select("order_id"))
     units = (store.clean_items().join(orders, "order_id")

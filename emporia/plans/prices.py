@@ -40,9 +40,15 @@ def order_line_price_audit(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def run_apply_price_updates(spark: SparkSession, store_dir: str, out_dir: str) -> str:
-    """Write the merged products snapshot and append logged changes to the price history."""
+    """Write the merged products snapshot and append logged changes to the price history.
+
+    Updates that the history already holds aren't appended again, so a rerun adds nothing.
+    """
     s = _store(spark, store_dir)
     path = write_table(pricing.apply_price_updates(s), out_dir, "products")
     history = pricing.price_history_from_updates(s)
-    history.write.mode("append").parquet(table_path(out_dir, "price_history"))
+    target = table_path(out_dir, "price_history")
+    history.limit(0).write.mode("append").parquet(target)  # an empty history on the first run
+    logged = spark.read.schema(history.schema).parquet(target).select("update_id")
+    history.join(logged, "update_id", "left_anti").select(*history.columns).write.mode("append").parquet(target)
     return path

@@ -7,10 +7,15 @@ folder chosen by the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.operators import hierarchy, maintenance, quality
+from emporia.schema import AUDITED_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS
+from emporia.session import checkpoint_dir
 from emporia.sources.snapshots import write_table
 from emporia.sources.store import Store
 
@@ -155,32 +160,61 @@ def store_load_audit(spark: SparkSession, store_dir: str) -> DataFrame:
             .orderBy("table_name", "rule"))
 
 
+def _broken_references(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Adds the rule of every reference whose parent isn't among the loaded ``parents``."""
+    for child, column, parent, key in FOREIGN_KEYS:
+        if child == table and parent in parents:
+            known = parents[parent].select(F.col(key).alias(column), F.lit(True).alias("_known"))
+            missing = F.col(column).isNotNull() & F.col("_known").isNull()
+            rows = (rows.join(known, column, "left")
+                    .withColumn("rules", F.when(missing, F.array_append("rules", F.lit(f"fk:{column}"))).otherwise(F.col("rules")))
+                    .drop("_known"))
+    return rows
+
+
+def _later_holders(rows: DataFrame, table: str) -> DataFrame:
+    """Adds a rule to sound rows whose unique key an earlier sound row holds."""
+    keys = PRIMARY_KEYS[table]
+    others = sorted(set(rows.columns) - {*keys, "key", "rules"})
+    for rule, columns in [("pk_duplicate", keys), *(("unique:" + ",".join(c), c) for t, c in UNIQUE_KEYS if t == table)]:
+        present = reduce(and_, (F.col(c).isNotNull() for c in columns), F.size("rules") == 0)
+        order = Window.partitionBy(*columns, present).orderBy(*keys, *others)
+        later = present & (F.row_number().over(order) > 1)
+        rows = rows.withColumn("rules", F.when(later, F.array_append("rules", F.lit(rule))).otherwise(F.col("rules")))
+    return rows
+
+
 def run_store_load(spark: SparkSession, store_dir: str, out_dir: str) -> DataFrame:
-    """Audit every table, write validated snapshots and quarantine violating rows.
+    """Write validated snapshots of all tables, so that they pass every audit; returns row counts.
 
-    A row is quarantined when an audit names its primary key; the quarantine table
-    keeps the row with the list of rules it broke. Returns per-table row counts.
+    Rows that repeat exactly are kept once. A row goes to quarantine, with the rules it broke, if
+    its own values break one, if it refers to a row that wasn't loaded, or if an earlier row
+    holds its unique key. Parents are written before the tables that refer to them.
     """
-    from emporia.schema import AUDITED_TABLES, PRIMARY_KEYS
-
-    store = _store(spark, store_dir)
-    violations = quality.audit_all(store).filter(F.col("key").isNotNull())
+    checkpoint_dir(spark)
+    given = _store(spark, store_dir)
+    store = Store({table: given[table].dropDuplicates() for table in AUDITED_TABLES})
+    own = reduce(DataFrame.unionByName, [quality.check_not_null(store), quality.check_ranges(store),
+                                         quality.check_domains(store), quality.check_type_bounds(store)])
+    loaded: dict[str, DataFrame] = {}
     counts = []
     for table in AUDITED_TABLES:
-        rules = (violations.filter(F.col("table_name") == table)
+        rules = (own.filter((F.col("table_name") == table) & F.col("key").isNotNull())
                  .groupBy("key").agg(F.array_sort(F.collect_set("rule")).alias("rules")))
-        keyed = store[table].withColumn("key", quality.key_text(table))
-        flagged = keyed.join(rules, "key", "left")
-        clean = flagged.filter(F.col("rules").isNull()).drop("key", "rules")
-        if table in ("shop_orders", "order_items", "customers"):
-            clean = clean.dropDuplicates(PRIMARY_KEYS[table])
-        write_table(clean, out_dir, table)
-        quarantine = flagged.filter(F.col("rules").isNotNull())
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}.parquet")
-        counts.append(spark.read.parquet(f"{out_dir}/{table}.parquet")
-                      .agg(F.count(F.lit(1)).alias("kept"))
-                      .select(F.lit(table).alias("table_name"), "kept"))
-    result = counts[0]
-    for frame in counts[1:]:
-        result = result.unionByName(frame)
-    return result
+        none = F.when(F.col("key").isNull(), F.array(F.lit("pk_null"))).otherwise(F.array().cast("array<string>"))
+        rows = (store[table].withColumn("key", quality.key_text(table)).join(rules, "key", "left")
+                .withColumn("rules", F.coalesce("rules", none)))
+        rows = _later_holders(_broken_references(rows, table, loaded), table)
+        if any(child == parent == table for child, _, parent, _ in FOREIGN_KEYS):
+            # a tree: a row that goes may leave children behind, level by level
+            before, sound = -1, rows.filter(F.size("rules") == 0).count()
+            while sound != before:
+                rows = _broken_references(rows, table, {table: rows.filter(F.size("rules") == 0)}).checkpoint()
+                before, sound = sound, rows.filter(F.size("rules") == 0).count()
+        rows = rows.checkpoint()
+        write_table(rows.filter(F.size("rules") == 0), out_dir, table)
+        (rows.filter(F.size("rules") > 0).withColumn("rules", F.array_distinct("rules"))
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}.parquet"))
+        loaded[table] = spark.read.parquet(f"{out_dir}/{table}.parquet")
+        counts.append(loaded[table].agg(F.count(F.lit(1)).alias("kept")).select(F.lit(table).alias("table_name"), "kept"))
+    return reduce(DataFrame.unionByName, counts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import maintenance, quality
 from emporia.plans import generation, orders, prices, upkeep
+from emporia.schema import AUDITED_TABLES
 from emporia.sources.store import Store
 from tests.compare import normalized
 
@@ -18,15 +19,24 @@ def out_dir():
     return tempfile.mkdtemp(prefix="run-")
 
 
-def test_store_load_splits_rows(spark, odd_dir, out_dir):
-    kept = {r.table_name: r.kept for r in upkeep.run_store_load(spark, odd_dir, out_dir).collect()}
-    raw = Store.open(spark, odd_dir)
-    for table in ("brands", "products", "reviews"):
-        quarantined = spark.read.parquet(f"{out_dir}/quarantine/{table}.parquet")
-        assert quarantined.filter(F.size("rules") == 0).count() == 0
-        assert kept[table] + quarantined.count() == raw[table].count()
-    clean = Store.open(spark, out_dir, names=["brands", "products", "reviews"])
-    assert quality.check_not_null(clean, ["brands", "products", "reviews"]).count() == 0
+def test_store_load_keeps_good_rows_and_passes_its_own_audit(spark, odd_dir, sf_small, out_dir):
+    for store_dir in (odd_dir, sf_small):
+        target = tempfile.mkdtemp(dir=out_dir)
+        kept = {r.table_name: r.kept for r in upkeep.run_store_load(spark, store_dir, target).collect()}
+        raw = Store.open(spark, store_dir)
+        for table in AUDITED_TABLES:
+            quarantined = spark.read.parquet(f"{target}/quarantine/{table}.parquet")
+            assert quarantined.filter(F.size("rules") == 0).count() == 0
+            # rows that repeat exactly keep one copy, in the table or in quarantine
+            assert kept[table] + quarantined.count() == raw[table].dropDuplicates().count()
+        assert quality.audit_all(Store.open(spark, target, names=AUDITED_TABLES)).count() == 0
+
+
+def test_second_price_merge_adds_no_history(spark, sf_small, out_dir):
+    prices.run_apply_price_updates(spark, sf_small, out_dir)
+    first = spark.read.parquet(f"{out_dir}/price_history.parquet").count()
+    prices.run_apply_price_updates(spark, sf_small, out_dir)
+    assert first == spark.read.parquet(f"{out_dir}/price_history.parquet").count() > 0
 
 
 def test_place_orders_snapshot(spark, sf_small, out_dir):
