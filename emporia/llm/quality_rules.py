@@ -78,8 +78,11 @@ def _ratios() -> dict[str, Column]:
 def judge(counts: DataFrame, fence: float = FENCE, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Adds ``base_failed`` and ``kept`` to counted documents that have ``lang`` and ``source``.
 
-    Null languages and sources form groups of their own. ``counts`` is read twice.
+    Null languages and sources form groups of their own. The counts are stored first: the texts are
+    counted once, though the thresholds need all counts, and no filter on a count repeats its work.
     """
+    checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     rows = counts.withColumn("base_failed", base)
     ratios = _ratios()
@@ -115,8 +118,6 @@ def judge(counts: DataFrame, fence: float = FENCE, group_rows: int = GROUP_ROWS)
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document."""
-    checkpoint_dir(spark)
     counts = text_counts(documents(spark, folder).select("doc_id", "text", "lang", "source"))
-    # numbers only: the texts are counted once, though the thresholds need all counts first
-    return judge(counts.checkpoint()).select(
+    return judge(counts).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
