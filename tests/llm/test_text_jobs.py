@@ -63,7 +63,9 @@ def test_text_scores(docs):
 
 def test_classifiers_learn_and_take_odd_rows(spark, docs):
     # Made up for the test: every third text is junk and every fourth holds an insult.
-    texts = [(i, " ".join(f"{'$$' if i % 3 == 0 else ''}w{i * j % 97}" for j in range(30)) + (f" k{i % 7} nitwit c{i % 5} nitwit" if i % 4 == 0 else ""))
+    # Its neighbours differ from text to text, as they do unless one text was copied.
+    insult = lambda i: f" {'abcdefghijklm'[i % 13]}x nitwit {'nopqrstuvwz'[i % 11]}y nitwit"
+    texts = [(i, " ".join(f"{'$$' if i % 3 == 0 else ''}w{i * j % 97}" for j in range(30)) + (insult(i) if i % 4 == 0 else ""))
              for i in range(240)]
     made = spark.createDataFrame(texts, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 > 0), int(i % 4 == 0)) for i, _ in texts] + [(None, 1, 1), (7, None, None)],
