@@ -166,16 +166,15 @@ def repeat_purchase_rate(store: Store, within_days: int = 90) -> DataFrame:
     """Per first-order month: new buyers, those who ordered again, and again within 90 days."""
     orders = (store.counted_orders()
               .select("customer_id", F.struct("created_at", "order_id").alias("_key")))
-    first = orders.groupBy("customer_id").agg(F.min("_key").alias("_first"),
-                                               F.count(F.lit(1)).alias("_n"))
-    second = (orders.join(first.select("customer_id", "_first"), "customer_id")
-              .filter(F.col("_key") > F.col("_first"))
-              .groupBy("customer_id").agg(F.min("_key").alias("_second")))
+    # every task keeps two orders per customer before the shuffle, however many there are
+    early = (orders.withColumn("_pos", F.row_number().over(Window.partitionBy("customer_id").orderBy("_key")))
+             .filter(F.col("_pos") <= 2))
+    two = early.groupBy("customer_id").agg(F.min("_key").alias("_first"), F.max("_key").alias("_second"),
+                                           F.count(F.lit(1)).alias("_n"))
+    repeat = F.col("_n") == 2
     limit = plus_days(F.col("_first.created_at"), within_days)
-    per_customer = (first.join(second, "customer_id", "left")
-                    .select(utc_month(F.col("_first.created_at")).alias("first_month"),
-                            (F.col("_n") >= 2).alias("_repeat"),
-                            (F.col("_second.created_at") <= limit).alias("_fast")))
+    per_customer = two.select(utc_month(F.col("_first.created_at")).alias("first_month"), repeat.alias("_repeat"),
+                              (repeat & (F.col("_second.created_at") <= limit)).alias("_fast"))
     per_month = (per_customer.groupBy("first_month")
                  .agg(F.count(F.lit(1)).alias("new_customers"),
                       F.count(F.when(F.col("_repeat"), 1)).alias("repeat_customers"),

@@ -63,29 +63,31 @@ def gen_brands(spark: SparkSession, n: int = 10) -> DataFrame:
                               F.lit(None).cast("string").alias("country")), "brands")
 
 
-def gen_categories(spark: SparkSession, roots: int = 3, fanout: int = 3) -> DataFrame:
-    """A three-level forest: ``roots`` roots, each with ``fanout`` children and grandchildren."""
-    top = spark.range(1, roots + 1).select(F.col("id").alias("category_id"), F.lit(None).cast("long").alias("parent_id"))
-    mid = (top.select(F.col("category_id").alias("parent_id"))
-           .select("parent_id", F.explode(F.sequence(F.lit(1), F.lit(fanout))).alias("k"))
-           .select((F.col("parent_id") * 100 + F.col("k")).alias("category_id"), "parent_id"))
-    low = (mid.select(F.col("category_id").alias("parent_id"))
-           .select("parent_id", F.explode(F.sequence(F.lit(1), F.lit(fanout))).alias("k"))
-           .select((F.col("parent_id") * 100 + F.col("k")).alias("category_id"), "parent_id"))
-    nodes = top.unionByName(mid).unionByName(low)
-    return _typed(nodes.select("category_id", F.concat(F.lit("Category "), F.col("category_id")).alias("name"),
-                               F.concat(F.lit("category-"), F.col("category_id")).alias("slug"), "parent_id"),
-                  "categories")
+def gen_categories(spark: SparkSession, n: int = 39) -> DataFrame:
+    """A forest of ``n`` categories, three at least, whose leaves all lie on the third level.
+
+    About one in 13 is a root and three in 13 lie between; the first root is electronics.
+    """
+    roots = max(1, n // 13)
+    inner = max(roots, 3 * n // 13)
+    k = F.col("id")
+    parent = (F.when(k > roots + inner, (k - roots - inner - 1) % inner + roots + 1)
+              .when(k > roots, (k - roots - 1) % roots + 1))
+    first = k == 1
+    return _typed(spark.range(1, n + 1).select(
+        k.alias("category_id"), F.when(first, "Electronics").otherwise(F.concat(F.lit("Category "), k)).alias("name"),
+        F.when(first, "electronics").otherwise(F.concat(F.lit("category-"), k)).alias("slug"), parent.alias("parent_id")),
+        "categories")
 
 
 def gen_promos(spark: SparkSession, n: int = 4, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     rows = spark.range(1, n + 1).select(F.col("id").alias("promo_id"))
     return _typed(rows.select(
         "promo_id", F.concat(F.lit("SAVE"), F.col("promo_id") * 5).alias("code"),
-        (F.col("promo_id") * 5).cast("decimal(5,2)").alias("discount_pct"),
+        ((F.col("promo_id") - 1) % 20 * 5 + 5).cast("decimal(5,2)").alias("discount_pct"),
         F.lit(as_of.date().replace(year=as_of.year - 1)).alias("valid_from"),
         F.lit(as_of.date().replace(year=as_of.year + 1)).alias("valid_until"),
-        (F.lit(1000) / F.col("promo_id")).cast("int").alias("max_uses"), F.lit(0).alias("times_used")),
+        F.greatest(F.lit(1000) / F.col("promo_id"), F.lit(1)).cast("int").alias("max_uses"), F.lit(0).alias("times_used")),
         "promo_codes")
 
 
@@ -98,8 +100,8 @@ def gen_customers(spark: SparkSession, n: int, seed: int = 1, as_of: datetime =
     return _typed(rows.select(
         k, first.alias("first_name"), last.alias("last_name"),
         F.concat(F.lower(first), F.lit("."), F.col(k), F.lit("@mail.example")).alias("email"),
-        F.when(draw_unit(seed, "phone_null", k) < 0.2, F.lit(None)).otherwise(phone).alias("phone"),
-        F.sha2(F.concat(F.lit(f"{seed}:password:"), F.col(k)), 256).alias("password_hash"),
+        phone.alias("phone"),
+        F.md5(F.concat(F.lit(f"{seed}:password:"), F.col(k))).alias("password_hash"),
         _days_before(as_of, seed, "registered_at", k, 729).alias("registered_at"),
         F.lit(False).alias("is_deleted")), "customers")
 

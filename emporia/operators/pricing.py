@@ -13,9 +13,10 @@ spread over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.functions.dates import utc_month
 from emporia.functions.ordering import previous_in_order, running_before, with_positions
 from emporia.sources.store import Store
 
@@ -129,3 +130,37 @@ def price_changes_dropping_stale(store: Store, chunk: int = 1_000_000) -> DataFr
             .filter(~F.col("new_price").eqNullSafe(F.col("old_price")))
             .select("update_id", "product_id", "old_price", "new_price", "changed_at")
             .orderBy("update_id"))
+
+
+def category_price_bands(store: Store, first: str = "2021-06-01", last: str = "2024-12-01") -> DataFrame:
+    """Quartiles of the prices in force at each month's end, per direct category.
+
+    The change log is the stored price history and then the logged updates. A product has its
+    last new price before the month's end, or the old price of its first change, or its stored
+    price. It counts from the month in which it was created.
+    """
+    entry = ["product_id", "old_price", "new_price", "changed_at"]
+    log = (store["price_history"].dropDuplicates(["id"]).select(*entry, F.lit(0).alias("_kind"), "id")
+           .unionByName(price_history_from_updates(store).select(*entry, F.lit(1).alias("_kind"), F.col("update_id").alias("id"))))
+    when = [F.col("changed_at"), F.col("_kind"), F.col("id")]
+    month = F.greatest(utc_month("changed_at"), F.lit(first).cast("date"))
+    # at most one row per product and month, then one per product
+    changes = (log.groupBy("product_id", month.alias("month"))
+               .agg(F.max(F.struct(*when, "new_price")).alias("_last"), F.min(F.struct(*when, "old_price")).alias("_first"))
+               .groupBy("product_id")
+               .agg(F.min("_first")["old_price"].alias("_before"),
+                    F.collect_list(F.struct("month", F.col("_last.new_price").alias("price"))).alias("_changes")))
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    priced = (store["products"].join(changes, "product_id", "left")
+              .select("category_id", "price", "_before", "_changes",
+                      F.explode(F.filter(months, lambda m: m >= utc_month("created_at"))).alias("month"))
+              .select("category_id", "month", F.coalesce(
+                  F.array_max(F.filter("_changes", lambda c: c["month"] <= F.col("month")))["price"], "_before", "price").alias("price")))
+    counts = priced.groupBy("category_id", "month", "price").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy("category_id", "month")
+    upto = F.sum("_n").over(group.orderBy("price"))
+    quartile = lambda k: F.min(F.when(F.col("_upto") * 4 >= F.col("_all") * k, F.col("price"))).cast("decimal(10,2)")
+    return (counts.withColumn("_upto", upto).withColumn("_all", F.sum("_n").over(group))
+            .groupBy("category_id", "month")
+            .agg(F.sum("_n").alias("products"), *(quartile(k).alias(f"p{25 * k}") for k in (1, 2, 3)))
+            .orderBy("category_id", "month"))

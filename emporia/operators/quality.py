@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.schema import (AUDITED_TABLES, FOREIGN_KEYS, LENGTH_LIMITS, NULLABLE,
-                            ORDER_STATUSES, PRIMARY_KEYS, SCHEMAS, UNIQUE_KEYS)
+                            ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES, PRIMARY_KEYS, SCHEMAS, UNIQUE_KEYS)
 from emporia.sources.store import Store
 
 AUDIT_COLUMNS = ["table_name", "rule", "key"]
@@ -86,8 +86,10 @@ def check_foreign_keys(store: Store) -> DataFrame:
     """Every non-null reference points at an existing parent key."""
     out = []
     for child, col, parent, parent_key in FOREIGN_KEYS:
-        parents = store[parent].select(F.col(parent_key).alias(col)).filter(F.col(col).isNotNull()).distinct()
-        orphans = store[child].filter(F.col(col).isNotNull()).join(parents, col, "left_anti")
+        # references are reduced to distinct values first, so that a busy parent is one row
+        parents = store[parent].select(F.col(parent_key).alias(col))
+        missing = store[child].select(col).filter(F.col(col).isNotNull()).distinct().join(parents, col, "left_anti")
+        orphans = store[child].join(missing, col, "left_semi")
         out.append(orphans.select(F.lit(child).alias("table_name"), F.lit("fk:" + col).alias("rule"),
                                   key_text(child).alias("key")).distinct())
     return _union(out)
@@ -134,3 +136,43 @@ def audit_all(store: Store) -> DataFrame:
     return _union([check_primary_keys(store), check_unique(store), check_foreign_keys(store),
                    check_not_null(store), check_ranges(store), check_domains(store),
                    check_type_bounds(store)])
+
+
+# Rules of the tables that jobs write: (table, rule, SQL condition that a row must meet).
+WRITTEN_RULES: list[tuple[str, str, str]] = [
+    ("payments", "domain:method", f"method IN ({', '.join(map(repr, PAYMENT_METHODS))})"),
+    ("payments", "domain:status", f"status IN ({', '.join(map(repr, PAYMENT_STATUSES))})"),
+    ("product_images", "length:url", "char_length(url) <= 500"),
+    ("price_history", "no_change", "old_price <> new_price"),
+]
+WRITTEN_PARENTS = {"payments": ("order_id", "shop_orders"), "product_images": ("product_id", "products"),
+                   "price_history": ("product_id", "products")}
+
+
+def audit_written_tables(store: Store) -> DataFrame:
+    """Every constraint of payments, product images and the price log.
+
+    ``key`` is the first column as text. Exact repeats break the primary key only; a null breaks
+    only its own rule.
+    """
+    out = []
+    for table, (column, parent) in WRITTEN_PARENTS.items():
+        given = store[table]
+        first = given.columns[0]
+        found = lambda rows, rule: rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                                               F.col(first).cast("string").alias("key"))
+        out.append(found(given.filter(F.col(first).isNotNull()).groupBy(first).count().filter("count > 1"), "pk_duplicate"))
+        failures = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in given.columns if c != "paid_at"]
+        failures += [F.when(~F.expr(holds), F.lit(rule)) for t, rule, holds in WRITTEN_RULES if t == table]
+        out.append(given.select(F.lit(table).alias("table_name"), F.explode(F.array_compact(F.array(*failures))).alias("rule"),
+                                F.col(first).cast("string").alias("key")))
+        # references are reduced to distinct values first, so that a busy parent is one row
+        orphans = (given.select(column).filter(F.col(column).isNotNull()).distinct()
+                   .join(store[parent].select(column), column, "left_anti"))
+        out.append(found(given.join(orphans, column, "left_semi"), f"fk:{column}"))
+    payments = store["payments"]
+    shared = (payments.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+              .agg(F.min("payment_id").alias("_low"), F.max("payment_id").alias("_high")).filter("_low < _high"))
+    out.append(payments.join(shared, "order_id", "left_semi").select(
+        F.lit("payments").alias("table_name"), F.lit("unique:order_id").alias("rule"), F.col("payment_id").cast("string").alias("key")))
+    return _union(out).distinct()

@@ -120,3 +120,32 @@ def run_generate_store(spark: SparkSession, out_dir: str, customers: int, produc
     lines, totals and payments derive from the written headers."""
     store = build_store(spark, customers, products, orders, seed)
     return [write_table(store[t], out_dir, t) for t in sorted(store.tables)]
+
+
+def gen_customers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """As many invented customers as the store has, with unique emails and placeholder hashes."""
+    n = _store(spark, store_dir)["customers"].select("customer_id").distinct().count()
+    return generate.gen_customers(spark, n, seed=SEED, as_of=AS_OF)
+
+
+def _dimensions(spark: SparkSession, n: int) -> dict[str, DataFrame]:
+    return {"brands": generate.gen_brands(spark, n), "categories": generate.gen_categories(spark, n),
+            "promo_codes": generate.gen_promos(spark, n, as_of=AS_OF)}
+
+
+def gen_dimensions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Brands, categories and promo codes, each as many as the store has products, in one table."""
+    made = _dimensions(spark, _store(spark, store_dir)["products"].count())
+    brands = made["brands"].select(F.lit("brand").alias("kind"), F.col("brand_id").alias("id"), "name", "country")
+    categories = made["categories"].select(F.lit("category").alias("kind"), F.col("category_id").alias("id"),
+                                           "name", "slug", "parent_id")
+    promos = made["promo_codes"].select(F.lit("promo_code").alias("kind"), F.col("promo_id").alias("id"), F.col("code").alias("name"),
+                                        "discount_pct", "valid_from", "valid_until", "max_uses", "times_used")
+    rows = (brands.unionByName(categories, allowMissingColumns=True).unionByName(promos, allowMissingColumns=True))
+    return rows.select("kind", "id", "name", "slug", "country", "parent_id", "discount_pct", "valid_from", "valid_until",
+                       "max_uses", "times_used")
+
+
+def run_gen_dimensions(spark: SparkSession, out_dir: str, n: int) -> list[str]:
+    """Write ``n`` brands, categories and promo codes."""
+    return [write_table(rows, out_dir, table) for table, rows in _dimensions(spark, n).items()]

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import catalog, customers, hierarchy, sales
+from emporia.operators import catalog, customers, demand, hierarchy, pricing, sales, search
+from emporia.sources.snapshots import write_table
 from emporia.sources.store import Store
 
 # Date range and size of the standard top-products report.
@@ -166,3 +167,29 @@ def review_rating_by_category_month(spark: SparkSession, store_dir: str) -> Data
 def also_bought_recommendations(spark: SparkSession, store_dir: str) -> DataFrame:
     """Up to three unbought products per customer, scored by co-purchase counts."""
     return catalog.also_bought_recommendations(_store(spark, store_dir))
+
+
+def stock_reorder_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Active products whose stock runs out before a restock ordered now would arrive."""
+    return demand.stock_reorder_alerts(_store(spark, store_dir).with_files(spark, store_dir, ["restock_terms"]), AS_OF_INSTANT)
+
+
+def forecast_product_demand(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Units per active product in the next 30 days, with a backtest on the last 30."""
+    return demand.forecast_product_demand(_store(spark, store_dir), AS_OF_INSTANT)
+
+
+def category_price_bands(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Quartiles of the prices in force at each month's end, per direct category."""
+    return pricing.category_price_bands(_store(spark, store_dir).with_files(spark, store_dir, ["price_history"]))
+
+
+def product_search_index(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Terms of the names and descriptions of active products, with their counts."""
+    return search.product_search_index(_store(spark, store_dir)["products"])
+
+
+def run_product_search_index(spark: SparkSession, store_dir: str, out_dir: str) -> str:
+    """Write the index in term order, so that a lookup by prefix reads only the files that hold it."""
+    index = product_search_index(spark, store_dir)
+    return write_table(index.repartitionByRange("term").sortWithinPartitions("term", "product_id"), out_dir, "product_search_index")

@@ -13,7 +13,8 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporia.operators import hierarchy, maintenance, quality
+from emporia.operators import accounts, hierarchy, maintenance, payments, quality
+from emporia.plans import reports
 from emporia.schema import AUDITED_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS
 from emporia.session import checkpoint_dir
 from emporia.sources.snapshots import write_table
@@ -218,3 +219,56 @@ def run_store_load(spark: SparkSession, store_dir: str, out_dir: str) -> DataFra
         loaded[table] = spark.read.parquet(f"{out_dir}/{table}.parquet")
         counts.append(loaded[table].agg(F.count(F.lit(1)).alias("kept")).select(F.lit(table).alias("table_name"), "kept"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def audit_written_tables(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Violations in payments, product images and the price log."""
+    return quality.audit_written_tables(_store(spark, store_dir).with_files(spark, store_dir, list(quality.WRITTEN_PARENTS)))
+
+
+def payment_reconciliation(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per order status, how stored and derived payments differ from the order totals."""
+    return payments.payment_reconciliation(_store(spark, store_dir).with_files(spark, store_dir, ["payments"]))
+
+
+def run_payment_reconciliation(spark: SparkSession, store_dir: str, out_dir: str) -> str:
+    """Write every order whose stored or derived payment differs, with its amounts."""
+    rows = payments.payment_differences(_store(spark, store_dir).with_files(spark, store_dir, ["payments"]))
+    return write_table(rows.filter(F.col("stored_differs") | F.col("derived_differs")), out_dir, "payment_differences")
+
+
+def merge_duplicate_customers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Accounts that go into another one with the same email, and the rows that move."""
+    return accounts.merge_duplicate_customers(_store(spark, store_dir))[1]
+
+
+def run_merge_duplicate_customers(spark: SparkSession, store_dir: str, out_dir: str) -> list[str]:
+    """Write customers without the merged accounts, and their rows under the kept ones."""
+    merged = accounts.merge_duplicate_customers(_store(spark, store_dir))[0]
+    return [write_table(merged[table], out_dir, table) for table in ("customers", *accounts.MOVED)]
+
+
+VIEWS = {"v_product_catalog": reports.product_catalog, "v_customer_stats": reports.customer_stats,
+         "v_category_tree": reports.category_tree}
+
+
+def register_views(spark: SparkSession, store_dir: str) -> list[str]:
+    """Make the store's views known to SQL users of this session, and return their names."""
+    for name, report in VIEWS.items():
+        report(spark, store_dir).createOrReplaceTempView(name)
+    return list(VIEWS)
+
+
+def sql_views(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Register the views, and profile each of their columns: rows, nulls, distinct values."""
+    def profile(name: str) -> DataFrame:
+        view = spark.table(name)
+        counts = view.agg(F.count(F.lit(1)).alias("row_count"), *(
+            F.struct(F.count_if(F.col(c).isNull()).alias("nulls"), F.count_distinct(c).alias("values")).alias(f"_{i}")
+            for i, c in enumerate(view.columns)))
+        rows = F.array(*(F.struct(F.lit(name).alias("view_name"), F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
+                                  F.col("row_count"), F.col(f"_{i}.nulls").alias("null_count"),
+                                  F.col(f"_{i}.values").alias("distinct_values")) for i, c in enumerate(view.columns)))
+        return counts.select(F.inline(rows))
+
+    return reduce(DataFrame.unionByName, map(profile, register_views(spark, store_dir)))

@@ -57,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("new_price", _dec(10, 2)), ("changed_at", TS)),
     "payments": _struct(("payment_id", L), ("order_id", L), ("method", S), ("status", S),
                         ("paid_at", TS), ("amount", _dec(12, 2))),
+    "restock_terms": _struct(("product_id", L), ("lead_days", I)),
 }
 
 # The twelve tables a store load receives.

@@ -37,6 +37,10 @@ class Store:
             tables[name] = read_table(spark, path, name)
         return cls(tables)
 
+    def with_files(self, spark: SparkSession, root: str, names: list[str]) -> "Store":
+        """Adds further tables of the folder, with the columns that their files have."""
+        return self.replace(**{name: spark.read.parquet(os.path.join(root, f"{name}.parquet")) for name in names})
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 

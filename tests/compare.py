@@ -15,8 +15,10 @@ from emporia.schema import INPUT_TABLES
 def duck_rows(store_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in [*INPUT_TABLES, "payments", "product_images", "price_history", "restock_terms"]:
         path = os.path.join(store_dir, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
