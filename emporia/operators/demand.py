@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.dates import plus_days, utc_instant
@@ -22,11 +22,12 @@ def stock_reorder_alerts(store: Store, as_of: str = "2025-01-01T00:00:00+00:00",
 
 
 def forecast_product_demand(store: Store, as_of: str = "2025-01-01T00:00:00+00:00", days: int = 30,
-                            periods: int = 6) -> DataFrame:
+                            periods: int = 12) -> DataFrame:
     """Units per active product in the next ``days`` days, with a forecast of the last period.
 
-    Both forecasts are the mean of the ``periods`` periods before them: a single period of one
-    product is mostly chance, which the mean evens out. The backtest never sees its own period.
+    A single period of one product is mostly chance, while the store as a whole grows steadily. So
+    a product gets its share of all units of the ``periods`` periods before, at the store's level
+    in the latest one. The backtest is made the same way and never sees its own period.
     """
     end = utc_instant(as_of)
     start = plus_days(end, -days * (periods + 1))
@@ -34,10 +35,20 @@ def forecast_product_demand(store: Store, as_of: str = "2025-01-01T00:00:00+00:0
     orders = (store.counted_orders((F.col("created_at") >= start) & (F.col("created_at") < end))
               .select("order_id", age.alias("_age")))
     units = (store.clean_items().join(orders, "order_id").groupBy("product_id")
-             .agg(*(F.sum(F.when(F.col("_age") == i, F.col("quantity"))).alias(f"_{i}") for i in range(periods + 1))))
-    sold = [F.coalesce(f"_{i}", F.lit(0)) for i in range(periods + 1)]
-    mean = lambda part: F.greatest(sum(part[1:], part[0]) / F.lit(float(periods)), F.lit(0.0))
-    return (store["products"].filter(F.col("is_active")).select("product_id").join(units, "product_id", "left")
-            .select("product_id", mean(sold[:-1]).alias("forecast_units"), mean(sold[1:]).alias("backtest_units"),
-                    sold[0].cast("long").alias("last_units"))
+             .agg(*(F.sum(F.when(F.col("_age") == i, F.col("quantity")).otherwise(0)).alias(f"_{i}") for i in range(periods + 1))))
+    sold = (store["products"].filter(F.col("is_active")).select("product_id").join(units, "product_id", "left")
+            .na.fill(0, [f"_{i}" for i in range(periods + 1)]))
+
+    def past(first: int) -> Column:
+        return sum((F.col(f"_{i}") for i in range(first + 1, first + periods)), F.col(f"_{first}"))
+
+    def level(first: int) -> Column:
+        every = F.sum(past(first))
+        return F.when(every > 0, F.sum(f"_{first}") / every).otherwise(0.0)
+
+    levels = sold.agg(level(0).alias("_now"), level(1).alias("_before"))  # one row
+    return (sold.join(F.broadcast(levels))
+            .select("product_id", F.greatest(past(0) * F.col("_now"), F.lit(0.0)).alias("forecast_units"),
+                    F.greatest(past(1) * F.col("_before"), F.lit(0.0)).alias("backtest_units"),
+                    F.col("_0").cast("long").alias("last_units"))
             .orderBy("product_id"))
