@@ -22,6 +22,9 @@ from emporia.session import checkpoint_dir
 
 PERCENT = 90
 NGRAM = 3
+# Near copies, of which one is kept, share this much of their longer n-grams.
+COPY_PERCENT = 80
+COPY_NGRAM = 5
 SKETCH_BITS = 1024
 BLOCK_ROWS = 4096
 BLOCK_ENTRIES = 2_000_000
@@ -64,7 +67,11 @@ def sums_by(group: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def part_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
-    """For each set the keys of its parts, in its own size class and, if need be, the one below."""
+    """For each set the keys of its parts, in its own size class and, if need be, the one below.
+
+    Empty parts are equal in sets that have nothing in common. A set with more filled parts than
+    columns can differ shares a filled one with every close set, so only the others give empty ones.
+    """
     ends = size_classes(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(ends, sizes, "right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -73,18 +80,22 @@ def part_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.nda
     for below in (0, 1):
         level = own - below
         top = ends[np.clip(level + 1, 0, len(ends) - 1)] - 1  # largest size of the smaller set
-        parts = top * (100 - percent) // percent + 1
-        used = (sizes > 0) & (level >= 0) & (parts > 1) & ((below == 0) | (sizes * percent <= top * 100))
+        differ = top * (100 - percent) // percent  # columns that are in one of two close sets only
+        parts = differ + 1 + np.ceil(3 * differ * np.exp(-percent**2 / (100 * (100 - percent)))).astype(np.int64)
+        used = (sizes > 0) & (level >= 0) & (differ > 0) & ((below == 0) | (sizes * percent <= top * 100))
         first = np.cumsum(np.where(used, parts, 0)) - np.where(used, parts, 0)
         mine = used[owner]
         part = (spread[mine] % parts[owner[mine]].astype(np.uint64)).astype(np.int64)
         total = int(np.where(used, parts, 0).sum())
         sums = sums_by(first[owner[mine]] + part, spread[mine] >> np.uint64(1), total)
+        filled = np.bincount(first[owner[mine]] + part, minlength=total) > 0
+        holder = np.repeat(np.flatnonzero(used), parts[used])
+        given = filled | (np.bincount(holder, filled, len(sizes)) <= differ)[holder]
         number = np.arange(total) - np.repeat(first[used], parts[used])
         salt = np.repeat(level[used], parts[used]) * 1_000_003 + number
         keys = mix(sums + mix(salt.astype(np.uint64))).view(np.int64)
         for i, start in zip(np.flatnonzero(used), first[used]):
-            found[i].append(keys[start:start + parts[i]])
+            found[i].append(keys[start:start + parts[i]][given[start:start + parts[i]]])
     return [np.concatenate(k) if k else np.empty(0, np.int64) for k in found]
 
 
@@ -118,19 +129,20 @@ def close_rows(sizes: np.ndarray, grams: np.ndarray, side: np.ndarray, percent:
     return links
 
 
-def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text: str = "text") -> DataFrame:
+def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text: str = "text",
+                 ngram: int = NGRAM) -> DataFrame:
     """Each row's ``keep`` columns, n_shingles, and ``set_id``, equal for all rows of one group.
 
-    Rows are linked when their n-gram sets overlap in ``percent`` of their union or more, and
-    groups are the components of the links. Rows without words, or with a null text, have a null
-    set_id and belong to no group. Repeated rows are linked like any others.
+    Rows are linked when their sets of n-grams, of ``ngram`` words each, overlap in ``percent`` of
+    their union or more, and groups are the components of the links. Rows without words, or with a
+    null text, have a null set_id and belong to no group. Repeated rows are linked like any others.
     """
     checkpoint_dir(docs.sparkSession)
     outputs = (T.StructType().add("n_shingles", T.LongType()).add("set_hash", T.LongType())
                .add("parts", T.ArrayType(T.LongType())))
 
     def describe(texts: list[bytes]) -> list:
-        grams, sizes = ngram_sets(texts)
+        grams, sizes = ngram_sets(texts, ngram)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         ids = mix(sums_by(owner, mix(grams) >> np.uint64(1), len(sizes)) + sizes.astype(np.uint64)).view(np.int64)
         return [sizes, pa.array(ids, mask=sizes == 0), part_keys(grams, sizes, percent)]
@@ -144,7 +156,7 @@ def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text:
     near = components(parts.join(shared, "part").select(F.col("set_hash").alias("a"), F.col("first").alias("b"))).checkpoint()
 
     def load(texts: list[bytes]) -> list:
-        grams, sizes = ngram_sets(texts)
+        grams, sizes = ngram_sets(texts, ngram)
         ends = np.cumsum(sizes)
         return [[grams[e - s:e].tobytes() for s, e in zip(sizes, ends)], sizes]
 
@@ -184,11 +196,12 @@ def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, with its columns; ``folder`` isn't needed.
 
-    The smallest id stays. Documents without words all stay, except for exact repeats of a row.
+    Near duplicates have 80% or more of their 5-word n-grams in common. The smallest id stays.
+    Documents without words all stay, except for exact repeats of a row.
     """
     key = free_name(docs, "row_key")
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    rows = similar_sets(keyed, ["doc_id", key])
+    rows = similar_sets(keyed, ["doc_id", key], COPY_PERCENT, ngram=COPY_NGRAM)
     best = rows.groupBy(F.coalesce("set_id", key)).agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.col(key).alias("key"))).alias("best"))
     return (keyed.join(best.select(F.col("best.key").alias(key)), key, "left_semi").dropDuplicates([key])

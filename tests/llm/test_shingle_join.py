@@ -2,18 +2,19 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from emporia.llm.shingle_join import keep_one_of_each, similar_sets
+from emporia.llm.shingle_join import keep_one_of_each, ngram_sets, part_keys, similar_sets
 
 
-def shingles(text):
+def shingles(text, n=3):
     words = (text or "").lower().split()
-    return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def expected(texts, percent):
-    sets = [shingles(t) for t in texts]
+def expected(texts, percent, n=3):
+    sets = [shingles(t, n) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
@@ -23,8 +24,8 @@ def expected(texts, percent):
     return {frozenset(i for i, g in enumerate(group) if g == k) for k in group}
 
 
-@pytest.mark.parametrize("percent", [90, 80])
-def test_equals_full_comparison(spark, percent):
+@pytest.mark.parametrize("percent, n", [(90, 3), (80, 3), (80, 5)])
+def test_equals_full_comparison(spark, percent, n):
     draw = random.Random(percent)
     texts = [None, "", " \n ", "one", "one two", "One Two", "one two three", "a a a a a a a a"]
     for size in (9, 12, 20, 40, 41, 150, 400):
@@ -38,13 +39,27 @@ def test_equals_full_comparison(spark, percent):
             texts.append(" ".join(words))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     groups: dict = {}
-    for r in similar_sets(docs, ["doc_id"], percent).collect():
-        assert r.n_shingles == len(shingles(texts[r.doc_id]))
+    for r in similar_sets(docs, ["doc_id"], percent, ngram=n).collect():
+        assert r.n_shingles == len(shingles(texts[r.doc_id], n))
         groups.setdefault(r.doc_id if r.set_id is None else ("set", r.set_id), set()).add(r.doc_id)
-    assert {frozenset(g) for g in groups.values()} == expected(texts, percent)
-    if percent == 90:
+    assert {frozenset(g) for g in groups.values()} == expected(texts, percent, n)
+    if n == 5:
         left = {r.doc_id for r in keep_one_of_each(spark, docs, "").collect()}
-        assert left == {min(g) for g in expected(texts, percent)}
+        assert left == {min(g) for g in expected(texts, percent, n)}
+
+
+def test_one_changed_word_in_fifty_is_a_near_copy(spark):
+    words = [f"w{i}" for i in range(50)]
+    texts = [" ".join(words), " ".join([*words[:25], "new", *words[26:]])]
+    assert len(expected(texts, 90)) == 2 and len(expected(texts, 80, 5)) == 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in keep_one_of_each(spark, docs, "").collect()] == [0]
+
+
+def test_unrelated_texts_share_no_part():
+    texts = [" ".join(f"t{i}w{j}" for j in range(400)).encode() for i in range(50)]
+    keys = np.concatenate([np.unique(k) for k in part_keys(*ngram_sets(texts, 5), 80)])
+    assert len(np.unique(keys)) == len(keys)
 
 
 def test_empty_table(spark):
