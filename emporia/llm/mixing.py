@@ -88,7 +88,7 @@ def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: i
 def mix_documents(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per row of (doc_id, source, size), and any other columns, the words that the mix takes.
 
-    Adds source_size, target and taken. Null ids and sources are ordinary values, repeated rows
+    Adds source_size, target, taken, and the chunk of the source that has the row. Null ids and sources are ordinary values, repeated rows
     count each, and rows of size 0 take nothing. ``sizes`` is read several times.
     """
     targets = source_targets(sizes)
@@ -114,7 +114,7 @@ def mix_documents(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
             .groupBy("source_no", "chunk", "place")
             .agg(*(F.first(c).alias(c) for c in [*others, *kept]),
                  F.sum(F.coalesce(overlap * F.col("takes"), F.lit(0))).cast("long").alias("taken"))
-            .select(*others, *kept, "taken"))
+            .select(*others, *kept, "chunk", "taken"))
 
 
 def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,20 +124,35 @@ def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return mix_documents(sizes.checkpoint()).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def whole_copies(taken: DataFrame) -> DataFrame:
+    """Adds ``copies``: how often each row of mix_documents appears when texts stay whole.
+
+    That is taken / size, rounded up or down so that the expected number is the ratio itself. The
+    ratios of a chunk are summed up from a random start in the order of size, and a row gets the
+    whole numbers that its ratio passes. Ups and downs thus alternate among rows of like size, and
+    a chunk's words differ from those taken by no more than about its longest row.
+    """
+    order = Window.partitionBy("source", "chunk").orderBy("size", F.xxhash64("row_key"), "row_key", "taken")
+    start = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), "chunk"), F.lit(1 << 20)) / (1 << 20)
+    ratio = F.when(F.col("size") == 0, 1).otherwise(F.col("taken") / F.col("size"))
+    passed = taken.withColumn("passed", F.floor(F.sum(ratio).over(order.rowsBetween(Window.unboundedPreceding, 0)) + start))
+    return passed.withColumn("copies", F.col("passed") - F.lag("passed", 1, 0).over(order)).drop("passed")
+
+
 def mix_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mixed documents, with their columns unchanged; ``folder`` isn't needed.
 
-    A document appears once for every time that the mix takes all its words, and once more for
-    a remainder of half of them or more; one of which it takes less than half drops out.
-    Documents without words stay as they are.
+    Documents stay whole: each appears as often as the mix takes all its words, with the remainder
+    rounded up or down without bias, so that every source keeps its target. Documents without words
+    stay as they are.
     """
     checkpoint_dir(spark)
     key, copies = free_name(docs, "row_key"), free_name(docs, "copies")
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    # hashes skip nulls, so the key also has which columns are null
+    keyed = docs.withColumn(key, F.xxhash64(*docs.columns, F.array(*(F.col(c).isNull() for c in docs.columns))))
     sizes = keyed.select("doc_id", "source", word_count("text").alias("size"), F.col(key).alias("row_key"))
-    taken = mix_documents(sizes.checkpoint())
-    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    # rows that repeat exactly share a key, and the largest of their numbers of copies
-    wanted = taken.groupBy(F.col("row_key").alias(key)).agg(F.max(times).alias(copies)).filter(F.col(copies) > 0)
-    return (keyed.join(wanted, key)
-            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns))
+    taken = whole_copies(mix_documents(sizes.checkpoint()))
+    # rows that repeat exactly share a key; one of them stands for the copies of all
+    wanted = taken.groupBy(F.col("row_key").alias(key)).agg(F.sum("copies").alias(copies)).filter(F.col(copies) > 0)
+    return (keyed.dropDuplicates([key]).join(wanted, key)
+            .withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies)))).select(*docs.columns))

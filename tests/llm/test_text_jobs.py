@@ -99,6 +99,25 @@ def test_mix_meets_targets(spark, docs):
     assert set(mixing.mix_texts(spark, docs, "").columns) == set(docs.columns)
 
 
+def test_mixed_texts_meet_targets(spark, docs):
+    # Made up for the test: texts of several blocks, and one row that occurs many times.
+    rows = [(i, " ".join(["word"] * (100 + i * 37 % 400)), [None, "a", "b", "c"][i % 4]) for i in range(1200)]
+    rows += [(5000, " ".join(["word"] * 300), "b")] * 40
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    size: dict = collections.Counter()
+    for _, text, source in rows:
+        size[source] += len(text.split())
+    targets = {r.source: r.target for r in mixing.source_targets(
+        spark.createDataFrame(list(size.items()), "source string, size long")).collect()}
+    assert any(0.5 < t / size[s] < 0.9 for s, t in targets.items())
+    words: dict = collections.Counter()
+    for r in mixing.mix_texts(spark, made, "").collect():
+        words[r.source] += len(r.text.split())
+    assert all(abs(words[s] - t) <= 500 + 2 * mixing.BLOCK_WORDS for s, t in targets.items()), (words, targets)
+    empty = [r for r in mixing.mix_texts(spark, docs, "").collect() if not r.text]
+    assert len(empty) == sum(not r[1] for r in ROWS)
+
+
 def test_personal_data(spark):
     # Made up for the test: none of these addresses and numbers is real.
     texts = [None, "", "write to ann.b@mail.example.com or 10.0.0.255, not 10.0.0.256", "card 4111 1111 1111 1111 and 4111 1111 1111 1112",
