@@ -1,11 +1,11 @@
 """Toxic spans: a linear-chain conditional random field over the words of a text.
 
 Only documents are labelled, so token labels come first: a word of a toxic document is
-tagged when the word or its beginning is frequent there, in many different surroundings, and
-almost absent from clean ones (copies of one text give a word a single surrounding and so
-prove nothing). The field then learns weights of words and beginnings and tag transitions from the tagged sequences. Every text is
-scored whole: the forward and backward recursions run over all its words, in chains of at
-most ``CHAIN`` words, and the marginals give the document's score and the offending offsets.
+tagged when the word or its beginning is frequent there and almost absent from clean ones.
+Copies and near copies of one text count once, as they prove no more than one text does. The
+field then learns weights of words and beginnings and tag transitions from the tagged sequences.
+Every text is scored whole: the forward and backward recursions run over all its words, in chains
+of at most ``CHAIN`` words, and the marginals give the document's score and the offending offsets.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia.llm.labels import labelled_sample
-from emporia.llm.texts import LETTERS, Words, documents, fold, map_texts, mix, range_hashes, split_words
+from emporia.llm.shingle_join import close_rows, ngram_sets
+from emporia.llm.texts import LETTERS, Words, documents, fold, map_texts, range_hashes, split_words
 
 CHAIN = 256
 BUCKETS = 1 << 20
 BEGINNINGS = (4, 5, 6, 7)  # bytes
 SAMPLE_ROWS = 2500
 SAMPLE_CHAINS = 3000
+SKETCH_GRAMS = 256
+COPY_PERCENT = 50  # near copies share this much of their word n-grams
+MIN_TEXTS = 3
 
 
 def chains(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,12 +84,24 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def telling(values: np.ndarray, whole: np.ndarray, filled: np.ndarray, toxic: np.ndarray,
-            text: np.ndarray) -> np.ndarray:
-    """Marks the values that tell toxic texts from clean ones.
+def different_texts(sketches: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """A number for each text, equal for copies and near copies with the same label.
 
-    Rows are chains of a text; ``whole`` has the words themselves, which make the surroundings.
+    Sketches are the smallest n-gram hashes of a text, which overlap about as the whole sets do.
     """
+    group = np.arange(len(sketches))
+    for label in (False, True):
+        rows = np.flatnonzero(toxic == label)
+        if len(rows):
+            sizes = np.array([len(sketches[i]) for i in rows])
+            links = close_rows(sizes, np.concatenate([sketches[i] for i in rows]), np.zeros(len(rows)), COPY_PERCENT)
+            for a, b in links:
+                group[group == group[rows[b]]] = group[rows[a]]
+    return group
+
+
+def telling(values: np.ndarray, filled: np.ndarray, toxic: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Marks the values that tell toxic texts from clean ones; rows are chains of a text."""
     owner = np.broadcast_to(text[:, None], values.shape)
 
     def texts_with(rows: np.ndarray) -> np.ndarray:
@@ -95,25 +111,21 @@ def telling(values: np.ndarray, whole: np.ndarray, filled: np.ndarray, toxic: np
     bad, good = texts_with(toxic), texts_with(~toxic)
     n_bad, n_good = len(np.unique(text[toxic])), len(np.unique(text[~toxic]))
     odds = np.log((bad + 0.5) / (n_bad + 1)) - np.log((good + 0.5) / (n_good + 1))
-    seen = filled & toxic[:, None]
-    around = mix(np.roll(whole, 1, axis=1).astype(np.uint64) << np.uint64(32) | np.roll(whole, -1, axis=1).astype(np.uint64))
-    places = np.unique(around[seen] & np.uint64(2**40 - 1) | values[seen].astype(np.uint64) << np.uint64(40))
-    surroundings = np.bincount((places >> np.uint64(40)).astype(np.int64), minlength=BUCKETS)
-    uses = np.bincount(values[seen], minlength=BUCKETS)
-    return (odds > 2.5) & (bad >= max(3, 0.02 * n_bad)) & (surroundings >= np.maximum(3, 0.5 * uses))
+    return (odds > 2.5) & (bad >= max(MIN_TEXTS, 0.02 * n_bad))
 
 
 def fit_field(where: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, text: np.ndarray, rounds: int = 40,
               rate: float = 0.5, decay: float = 1e-6) -> TagField:
     """Maximise the likelihood of the tags of all chains; without chains every word is clean.
 
-    ``where`` holds the buckets of chains x words, with the number of the text of each chain.
+    ``where`` holds the buckets of chains x words, and ``text`` the number of each chain's text,
+    which copies share.
     """
     field = TagField(np.zeros(BUCKETS), -4.0, np.zeros((2, 2)))
     if not len(where):
         return field
     filled = np.arange(CHAIN) < lengths[:, None]
-    marks = [telling(where[:, :, i], where[:, :, 0], filled, toxic, text) for i in range(where.shape[2])]
+    marks = [telling(where[:, :, i], filled, toxic, text) for i in range(where.shape[2])]
     tags = np.any([m[where[:, :, i]] for i, m in enumerate(marks)], axis=0) & filled & toxic[:, None]
     pairs = filled[:, 1:]
     moved = np.array([[(pairs & (tags[:, :-1] == i) & (tags[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)])
@@ -148,19 +160,23 @@ def fit_toxic(docs: DataFrame, labels: DataFrame, training: Column, sample_rows:
         first = np.flatnonzero(column == 0)
         for start, end, text in zip(first, [*first[1:], len(row)], owner):
             out[text].append(made[start:end].tobytes())
-        return [out]
+        grams, sizes = ngram_sets(texts)
+        return [out, [grams[e - s:e][:SKETCH_GRAMS].tobytes() for s, e in zip(sizes, np.cumsum(sizes))]]
 
     sample = labelled_sample(docs, labels, "toxic", training, sample_rows)
-    made = map_texts(sample, T.StructType().add("chains", T.ArrayType(T.BinaryType())), cut, ["doc_id", "label"])
-    rows = (made.select("doc_id", "label", F.posexplode("chains").alias("part", "chain"))
+    outputs = T.StructType().add("chains", T.ArrayType(T.BinaryType())).add("sketch", T.BinaryType())
+    made = map_texts(sample, outputs, cut, ["doc_id", "label"])
+    rows = (made.select("doc_id", "label", "sketch", F.posexplode("chains").alias("part", "chain"))
             .orderBy(F.xxhash64("doc_id", "part"), "doc_id", "part").limit(sample_chains).collect())
     width = 1 + len(BEGINNINGS)
     where, lengths = np.zeros((len(rows), CHAIN, width), np.int32), np.zeros(len(rows), np.int64)
     for i, row in enumerate(rows):
         chain = np.frombuffer(bytes(row.chain), np.int32).reshape(-1, width)
         where[i, : len(chain)], lengths[i] = chain, len(chain)
-    text = np.unique([r.doc_id for r in rows], return_inverse=True)[1]
-    return fit_field(where, lengths, np.array([bool(r.label) for r in rows], bool), text)
+    toxic = np.array([bool(r.label) for r in rows], bool)
+    _, first, text = np.unique([r.doc_id for r in rows], return_index=True, return_inverse=True)
+    group = different_texts([np.frombuffer(bytes(rows[i].sketch), np.uint64) for i in first], toxic[first])
+    return fit_field(where, lengths, toxic, group[text])
 
 
 def text_scores(owner: np.ndarray, chance: np.ndarray, n_texts: int) -> np.ndarray:

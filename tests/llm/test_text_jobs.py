@@ -61,10 +61,18 @@ def test_text_scores(docs):
         assert abs(row.base_score - base) < 1e-6 * abs(base) and -math.inf < row.score < 0
 
 
-def test_classifiers_learn_and_take_odd_rows(spark, docs):
+# Made up for the test: insults whose neighbours differ from text to text, and ones in a set phrase.
+def varied_insult(i):
+    return f" {'abcdefghijklm'[i % 13]}x nitwit {'nopqrstuvwz'[i % 11]}y nitwit"
+
+
+def phrased_insult(i):
+    return f" k{i % 7} nitwit c{i % 5} nitwit"
+
+
+@pytest.mark.parametrize("insult", [varied_insult, phrased_insult])
+def test_classifiers_learn_and_take_odd_rows(spark, docs, insult):
     # Made up for the test: every third text is junk and every fourth holds an insult.
-    # Its neighbours differ from text to text, as they do unless one text was copied.
-    insult = lambda i: f" {'abcdefghijklm'[i % 13]}x nitwit {'nopqrstuvwz'[i % 11]}y nitwit"
     texts = [(i, " ".join(f"{'$$' if i % 3 == 0 else ''}w{i * j % 97}" for j in range(30)) + (insult(i) if i % 4 == 0 else ""))
              for i in range(240)]
     made = spark.createDataFrame(texts, "doc_id long, text string")
@@ -84,6 +92,20 @@ def test_classifiers_learn_and_take_odd_rows(spark, docs):
     assert factorisation.score_quality(docs.limit(0), nothing, "quality").count() == 0
 
 
+def test_toxic_copies_count_once(spark):
+    # Made up for the test: a quarter of the texts holds an insult, and one toxic text has many near copies.
+    copied = "harbour lights were seen from far away by a nitwit who walked along the old pier in the rain with ticket"
+    texts = [(i, " ".join(f"w{i * j % 97}" for j in range(30)) + (varied_insult(i) if i % 4 == 0 else "")) for i in range(240)]
+    copies = [(-i, f"{copied} {i}") for i in range(1, 201)]
+    made = spark.createDataFrame(texts + copies, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 0 or i % 4 == 0)) for i, _ in texts + copies], "doc_id long, toxic int")
+    field = toxic_spans.fit_toxic(made, labels, F.col("doc_id") < 160)
+    other = spark.createDataFrame([(1000, "harbour lights by the old pier")], "doc_id long, text string")
+    tagged = {r.doc_id: r.score > 0.5 for r in toxic_spans.tag_texts(made.union(other), field, ["doc_id"]).collect()}
+    assert np.mean([tagged[i] == (i % 4 == 0) for i in range(160, 240)]) > 0.95
+    assert tagged[-1] and not tagged[1000]
+
+
 def test_mix_meets_targets(spark, docs):
     sizes = spark.createDataFrame([(i, [None, "a", "b", "c"][i % 4], i % 50) for i in range(2000)], "doc_id long, source string, size long")
     rows = mixing.mix_documents(sizes, block_words=16).collect()
