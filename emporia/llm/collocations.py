@@ -30,7 +30,7 @@ CONTAINED_PERCENT = 80
 SCALE = 2_000_000
 BITMAP_BITS = 1 << 26
 BUCKET_BITS = 8 * 4096  # bits in one row of Spark's bitmap functions
-COUNT_BYTES = 4_000_000  # a worker needs some 50 times as much memory
+COUNT_BYTES = 2_000_000  # a worker needs some 50 times as much memory
 
 
 def phrase_keys(words: np.ndarray, languages: np.ndarray, length: int) -> np.ndarray:
