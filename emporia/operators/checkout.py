@@ -9,20 +9,21 @@ Checks, in order: ``length_mismatch``, ``invalid_promo``, ``unknown_customer``,
 ``unknown_address``, ``empty_order``, then per position ``product_unavailable``,
 ``insufficient_stock``, ``invalid_quantity``.
 
-Allocation cannot be one running sum (a rejection frees what it asked for), so it
-iterates: per contended resource (a product, or a capped promo) and in request order,
-the demand of earlier accepted requests gives a lower bound and that of earlier
-accepted-or-undecided requests an upper bound on what is taken before a request. A
-request whose upper bounds all fit is accepted; one whose lower bound overflows any
-resource is rejected. The earliest undecided request always resolves, and in
-practice a round decides nearly all of them. Resources whose total demand fits are
-never contended and skip the iteration entirely.
+Allocation cannot be one running sum (a rejection frees what it asked for), so it goes in
+rounds over the undecided requests for contended resources (a product, or a capped promo)
+and what is left of these. A request that fits even if all undecided ones before it are
+accepted is accepted; one that asks for more than is left of any resource is rejected. Whatever
+is settled leaves the rounds for good: taking a later accepted request off what is left never
+changes the verdict on an earlier one, since the later one was accepted with room for it. Once
+the undecided demand is small, one task settles the rest request by request.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -30,14 +31,14 @@ from pyspark.sql import Window
 from emporia.functions.dates import utc_date
 from emporia.functions.money import MONEY, apply_discount, line_revenue
 from emporia.functions.ordering import running_sums_before, with_positions
+from emporia.functions.skew import lookup
 from emporia.operators.maintenance import apply_defaults
-from emporia.session import checkpoint_dir
 
 # Rejection reasons, in the order the checks run.
 CHECK_ORDER = ["length_mismatch", "invalid_promo", "unknown_customer", "unknown_address",
                "empty_order", "product_unavailable", "insufficient_stock", "invalid_quantity"]
 
-ACCEPTED, REJECTED, UNDECIDED = "accepted", "rejected", "undecided"
+ACCEPTED = "accepted"
 
 
 def _arrays_ok() -> F.Column:
@@ -90,16 +91,17 @@ def _line_checks(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _request_flags(requests: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The requests with the checks that concern neither their promo nor single lines."""
     cust = customers.select("customer_id").distinct().withColumn("_cust", F.lit(True))
     addr = addresses.select("address_id").distinct().withColumn("_addr", F.lit(True))
     p, q = F.col("product_ids"), F.col("quantities")
-    return (requests.join(cust, "customer_id", "left").join(addr, "address_id", "left")
-            .select("request_id",
-                    (p.isNotNull() & q.isNotNull() & (F.size(p) > 0) & (F.size(q) > 0)
-                     & (F.size(p) != F.size(q))).alias("length_mismatch"),
+    some = p.isNotNull() & q.isNotNull() & (F.size(p) > 0) & (F.size(q) > 0)
+    return (lookup(lookup(requests, cust, "customer_id"), addr, "address_id")
+            .select(*requests.columns,
+                    (some & (F.size(p) != F.size(q))).alias("length_mismatch"),
                     F.col("_cust").isNull().alias("unknown_customer"),
                     (F.col("address_id").isNotNull() & F.col("_addr").isNull()).alias("unknown_address"),
-                    (p.isNull() | q.isNull() | (F.size(p) == 0) | (F.size(q) == 0)).alias("empty_order")))
+                    (~some).alias("empty_order")))
 
 
 def validate_order_requests(requests: DataFrame, customers: DataFrame, addresses: DataFrame,
@@ -125,160 +127,165 @@ class CheckoutInputs:
     promos: DataFrame
 
 
-def _numbered_requests(inp: CheckoutInputs) -> DataFrame:
-    """Requests with their dense position ``_seq`` in request order (checkpointed)."""
-    return with_positions(inp.requests, ["request_id"], out="_seq")
+def check_requests(inp: CheckoutInputs) -> DataFrame:
+    """All requests with their dense position ``_seq`` in request order, their promo and every check without state.
 
-
-def _candidates(inp: CheckoutInputs, numbered: DataFrame) -> DataFrame:
-    """Requests passing every stateless check whose promo is absent or valid as stored."""
-    rejected = validate_order_requests(inp.requests, inp.customers, inp.addresses, inp.products)
-    promos = resolve_promos(inp.requests, inp.promos)
-    return (numbered.join(rejected, "request_id", "left_anti")
-            .join(promos, "request_id", "left")
-            .filter(F.col("promo_code").isNull() | F.col("is_valid"))
-            .select("request_id", "_seq", "promo_id", "discount_pct"))
-
-
-def allocate(inp: CheckoutInputs, numbered: DataFrame | None = None, chunk: int = 1_000_000) -> DataFrame:
-    """Serial admission of candidates: ``(request_id, _seq, promo_id, discount_pct, accepted)``.
-
-    Each round settles the earliest undecided request at least, so the rounds come to an end.
+    ``_promo_valid`` says whether the promo counts on the day, ``_uses_left`` how often it could still be
+    used before the run, null if unlimited. Checkpointed.
     """
-    spark = inp.requests.sparkSession
-    checkpoint_dir(spark)
-    numbered = numbered if numbered is not None else _numbered_requests(inp)
-    cands = _candidates(inp, numbered).checkpoint(eager=True)
-    stock = inp.products.select(F.col("product_id").alias("rid"), F.col("stock_qty").cast("long").alias("cap"))
-    product_demand = (request_lines(inp.requests).join(cands.select("request_id", "_seq"), "request_id")
-                      .groupBy("request_id", "_seq", F.col("product_id").alias("rid"))
-                      .agg(F.sum("quantity").cast("long").alias("d"))
-                      .join(stock, "rid").withColumn("kind", F.lit(0)))
+    promos = F.broadcast(inp.promos.select(
+        F.col("code").alias("promo_code"), "promo_id", "discount_pct", "valid_from", "valid_until",
+        (F.col("max_uses") - F.col("times_used")).cast("long").alias("_uses_left")))
+    in_time = F.col("promo_id").isNotNull() & utc_date("requested_at").between(F.col("valid_from"), F.col("valid_until"))
+    numbered = with_positions(inp.requests, ["request_id"], out="_seq")
+    return (_request_flags(numbered, inp.customers, inp.addresses)
+            .join(_line_checks(inp.requests, inp.products), "request_id", "left")
+            .join(promos, "promo_code", "left")
+            .withColumn("_promo_valid", F.col("promo_code").isNull() | F.coalesce(in_time, F.lit(False)))
+            .drop("valid_from", "valid_until").checkpoint(eager=True))
+
+
+def _candidates(checked: DataFrame) -> DataFrame:
+    """Requests passing every check whose promo, if any, has a use left before the run."""
+    failed = F.col("length_mismatch") | F.col("unknown_customer") | F.col("unknown_address") | F.col("empty_order")
+    usable = F.col("_promo_valid") & F.coalesce(F.col("_uses_left") > 0, F.lit(True))
+    return checked.filter(~failed & F.col("_line_reason").isNull() & usable).select("request_id", "_seq", "promo_id", "discount_pct")
+
+
+def _demand(inp: CheckoutInputs, cands: DataFrame) -> DataFrame:
+    """What candidates ask for: ``(request_id, _seq, kind, rid, d, left)`` per contended product or capped promo."""
+    stock = inp.products.select(F.col("product_id").alias("rid"), F.col("stock_qty").cast("long").alias("left"))
+    of_products = (request_lines(inp.requests).join(cands.select("request_id", "_seq"), "request_id")
+                   .groupBy("request_id", "_seq", F.col("product_id").alias("rid"))
+                   .agg(F.sum("quantity").cast("long").alias("d"))
+                   .join(stock, "rid").withColumn("kind", F.lit(0)))
     caps = inp.promos.filter(F.col("max_uses").isNotNull() & (F.col("discount_pct") > 0)).select(
-        F.col("promo_id").alias("rid"), (F.col("max_uses") - F.col("times_used")).cast("long").alias("cap"))
-    promo_demand = (cands.filter(F.col("promo_id").isNotNull())
-                    .select("request_id", "_seq", F.col("promo_id").alias("rid"), F.lit(1).cast("long").alias("d"))
-                    .join(F.broadcast(caps), "rid").withColumn("kind", F.lit(1)))
-    demand = product_demand.unionByName(promo_demand)
-    totals = demand.groupBy("kind", "rid", "cap").agg(F.sum("d").alias("_total"))
-    contended = totals.filter(F.col("_total") > F.col("cap")).select("kind", "rid")
-    rows = demand.join(contended, ["kind", "rid"], "left_semi").checkpoint(eager=True)
-    waiting = rows.select("request_id").distinct().withColumn("_waits", F.lit(True))
-    status = (cands.join(waiting, "request_id", "left")
-              .withColumn("status", F.when(F.col("_waits"), F.lit(UNDECIDED)).otherwise(F.lit(ACCEPTED)))
-              .drop("_waits").checkpoint(eager=True))
-    while not status.filter(F.col("status") == UNDECIDED).isEmpty():
-        live = rows.join(status.select("request_id", "status").filter(F.col("status") != REJECTED), "request_id")
-        live = (live.withColumn("_taken", F.when(F.col("status") == ACCEPTED, F.col("d")).otherwise(F.lit(0)))
-                .withColumn("_asked", F.col("d")))
-        sums = running_sums_before(live, ["kind", "rid"], "_seq", {"lo": "_taken", "hi": "_asked"}, chunk)
-        decision = (sums.filter(F.col("status") == UNDECIDED)
-                   .groupBy("request_id")
-                   .agg(F.min(F.col("hi") + F.col("d") <= F.col("cap")).alias("_fits"),
-                        F.max(F.col("lo") + F.col("d") > F.col("cap")).alias("_overflows")))
-        status = (status.join(decision, "request_id", "left")
-                  .withColumn("status", F.when((F.col("status") == UNDECIDED) & F.col("_fits"), F.lit(ACCEPTED))
-                              .when((F.col("status") == UNDECIDED) & F.col("_overflows"), F.lit(REJECTED))
-                              .otherwise(F.col("status")))
-                  .drop("_fits", "_overflows").checkpoint(eager=True))
-    return status.withColumn("accepted", F.col("status") == ACCEPTED).drop("status")
+        F.col("promo_id").alias("rid"), (F.col("max_uses") - F.col("times_used")).cast("long").alias("left"))
+    of_promos = (cands.filter(F.col("promo_id").isNotNull())
+                 .select("request_id", "_seq", F.col("promo_id").alias("rid"), F.lit(1).cast("long").alias("d"))
+                 .join(F.broadcast(caps), "rid").withColumn("kind", F.lit(1)))
+    demand = of_products.unionByName(of_promos).select("request_id", "_seq", "kind", "rid", "d", "left")
+    contended = (demand.groupBy("kind", "rid", "left").agg(F.sum("d").alias("_total"))
+                 .filter(F.col("_total") > F.col("left")).select("kind", "rid"))
+    return demand.join(contended, ["kind", "rid"], "left_semi")
+
+
+def _admit_in_turn(demand: pa.Table) -> pa.Table:
+    """Settle requests one by one, in request order; ``demand`` has all that is undecided."""
+    left: dict[tuple, int] = {}
+    asked: dict[int, list[tuple[tuple, int]]] = {}
+    for row in demand.sort_by("_seq").to_pylist():
+        resource = row["kind"], row["rid"]
+        left[resource] = row["left"]
+        asked.setdefault(row["request_id"], []).append((resource, row["d"]))
+    accepted = []
+    for lines in asked.values():
+        accepted.append(all(d <= left[resource] for resource, d in lines))
+        for resource, d in lines if accepted[-1] else []:
+            left[resource] -= d
+    return pa.table({"request_id": pa.array(asked, pa.int64()), "accepted": pa.array(accepted, pa.bool_())})
+
+
+def allocate(inp: CheckoutInputs, checked: DataFrame, chunk: int = 1_000_000, in_turn: int = 100_000) -> DataFrame:
+    """Serial admission of the candidates among ``checked`` requests: ``(request_id, accepted)``.
+
+    Each round settles the earliest undecided request at least, so the rounds come to an end. They
+    stop once ``in_turn`` rows of demand or fewer are undecided, which fit in one task.
+    """
+    cands = _candidates(checked)
+    undecided = _demand(inp, cands).checkpoint(eager=True)
+    verdicts = []
+    while undecided.count() > in_turn:
+        before = running_sums_before(undecided, ["kind", "rid"], "_seq", {"_before": "d"}, chunk)
+        fits = F.min(F.col("_before") + F.col("d") <= F.col("left"))
+        verdict = before.groupBy("request_id").agg(
+            F.when(fits, True).when(F.max(F.col("d") > F.col("left")), False).alias("accepted"))
+        judged = undecided.join(verdict, "request_id").checkpoint(eager=True)
+        verdicts.append(judged.filter("accepted is not null").select("request_id", "accepted").distinct())
+        taken = judged.filter("accepted").groupBy("kind", "rid").agg(F.sum("d").alias("_taken"))
+        undecided = (judged.filter("accepted is null").join(taken, ["kind", "rid"], "left")
+                     .withColumn("left", F.col("left") - F.coalesce("_taken", F.lit(0))).select(undecided.columns))
+    verdicts.append(undecided.groupBy().applyInArrow(_admit_in_turn, "request_id long, accepted boolean"))
+    settled = reduce(DataFrame.union, verdicts)
+    return (cands.join(settled, "request_id", "left")
+            .select("request_id", F.coalesce("accepted", F.lit(True)).alias("accepted")).checkpoint(eager=True))
 
 
 def allocate_stock(inp: CheckoutInputs) -> DataFrame:
     """``(request_id, accepted)`` for every candidate request."""
-    return allocate(inp).select("request_id", "accepted").orderBy("request_id")
+    return allocate(inp, check_requests(inp)).orderBy("request_id")
 
 
-def place_orders(inp: CheckoutInputs, existing_orders: DataFrame, chunk: int = 1_000_000) -> dict[str, DataFrame]:
+def place_orders(inp: CheckoutInputs, existing_orders: DataFrame, chunk: int = 1_000_000,
+                 in_turn: int = 100_000) -> dict[str, DataFrame]:
     """Run checkout over all requests.
 
     Returns ``outcomes`` (request_id, outcome, order_id, total_amount), the new
     ``orders`` and ``lines`` to append, the ``accepted`` lines, and ``stock`` and
     ``promo_uses`` deltas per product and promo.
     """
-    numbered = _numbered_requests(inp)
-    alloc = allocate(inp, numbered, chunk)
-    accepted = alloc.filter(F.col("accepted")).select("request_id", "promo_id", "discount_pct")
-    acc_flag = accepted.select("request_id", F.lit(True).alias("_acc"))
-    lines = request_lines(inp.requests)
-    # State before each request: accepted demand of earlier requests per product and promo.
-    per_product = (lines.filter(F.col("product_id").isNotNull())
-                   .groupBy("request_id", "product_id").agg(F.sum("quantity").cast("long").alias("_q"))
-                   .join(numbered.select("request_id", "_seq"), "request_id")
-                   .join(acc_flag, "request_id", "left")
-                   .withColumn("_taken", F.when(F.col("_acc"), F.col("_q")).otherwise(F.lit(0))))
-    taken_before = running_sums_before(per_product, ["product_id"], "_seq", {"_before": "_taken"}, chunk) \
-        .select("request_id", "product_id", "_before")
-    promos = resolve_promos(inp.requests, inp.promos)
-    uses = (promos.filter(F.col("promo_id").isNotNull())
-            .join(numbered.select("request_id", "_seq"), "request_id")
-            .join(acc_flag, "request_id", "left")
+    checked = check_requests(inp)
+    decided = checked.join(allocate(inp, checked, chunk, in_turn), "request_id", "left").withColumn(
+        "_acc", F.coalesce("accepted", F.lit(False)))
+    # Promo uses granted before each request; only a capped promo can run out.
+    uses = (decided.filter(F.col("_uses_left").isNotNull())
             .withColumn("_use", F.when(F.col("_acc") & (F.col("discount_pct") > 0), 1).otherwise(0)))
-    granted = running_sums_before(uses, ["promo_id"], "_seq", {"_granted": "_use"}, chunk) \
-        .select("request_id", "_granted")
-    promo_state = (inp.requests.filter(F.col("promo_code").isNotNull()).select("request_id", "requested_at")
-                   .join(promos, "request_id").join(granted, "request_id", "left")
-                   .join(F.broadcast(inp.promos.select("promo_id", "valid_from", "valid_until", "max_uses",
-                                                       "times_used")), "promo_id", "left"))
-    day = utc_date("requested_at")
-    promo_ok = (F.col("promo_id").isNotNull() & day.between(F.col("valid_from"), F.col("valid_until"))
-                & (F.col("max_uses").isNull()
-                   | (F.col("times_used") + F.coalesce(F.col("_granted"), F.lit(0)) < F.col("max_uses"))))
-    bad_promo = promo_state.select("request_id", (~F.coalesce(promo_ok, F.lit(False))).alias("invalid_promo"))
-    # Per position, in order: unavailable product, short stock, bad quantity.
+    granted = running_sums_before(uses, ["promo_id"], "_seq", {"_granted": "_use"}, chunk).select("request_id", "_granted")
+    # Lines with the stock left before their request: what accepted earlier ones took.
     prices = inp.products.filter(F.col("is_active")).select("product_id", F.col("price").alias("_price"),
                                                               F.col("stock_qty").alias("_stock"))
-    within = Window.partitionBy("request_id", "product_id").orderBy("line_no") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    positioned = (lines.join(prices, "product_id", "left")
-                  .join(taken_before, ["request_id", "product_id"], "left")
-                  .withColumn("_earlier", F.coalesce(F.sum("quantity").over(within), F.lit(0))))
+    lines = (request_lines(inp.requests).join(decided.select("request_id", "_seq", "_acc"), "request_id")
+             .join(prices, "product_id", "left"))
+    same = Window.partitionBy("request_id", "product_id").orderBy("line_no")
+    own = lines.withColumns({
+        "_earlier": F.coalesce(F.sum("quantity").over(same.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_first": F.row_number().over(same) == 1,
+        "_all": F.sum("quantity").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+    asked = (own.filter(F.col("_first") & F.col("_price").isNotNull())
+             .select("request_id", "product_id", "_seq", F.when(F.col("_acc"), F.col("_all")).otherwise(0).alias("_taken")))
+    before = running_sums_before(asked, ["product_id"], "_seq", {"_before": "_taken"}, chunk).select(
+        "request_id", "product_id", "_before")
     left_now = F.col("_stock") - F.coalesce(F.col("_before"), F.lit(0)) - F.col("_earlier")
     code = (F.when(F.col("_price").isNull(), F.lit(0))
             .when(F.col("quantity") > left_now, F.lit(1))
             .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), F.lit(2)))
-    line_reason = (positioned.filter(code.isNotNull()).groupBy("request_id")
+    line_reason = (own.filter(~F.col("_acc")).join(before, ["request_id", "product_id"], "left")
+                   .filter(code.isNotNull()).groupBy("request_id")
                    .agg(F.min(F.struct(F.col("line_no"), code.alias("code"))).alias("_first"))
                    .select("request_id", F.element_at(
                        F.array(*[F.lit(r) for r in CHECK_ORDER[-3:]]), F.col("_first.code") + 1)
-                       .alias("_line_reason")))
-    flags = (_request_flags(inp.requests, inp.customers, inp.addresses)
-             .join(bad_promo, "request_id", "left").join(line_reason, "request_id", "left")
-             .join(acc_flag, "request_id", "left"))
+                       .alias("_reason")))
+    flags = decided.join(granted, "request_id", "left").join(line_reason, "request_id", "left")
+    promo_ok = F.col("_promo_valid") & F.coalesce(F.col("_granted") < F.col("_uses_left"), F.lit(True))
     outcome = (F.when(F.col("_acc"), F.lit(ACCEPTED))
                .when(F.col("length_mismatch"), F.lit("length_mismatch"))
-               .when(F.coalesce(F.col("invalid_promo"), F.lit(False)), F.lit("invalid_promo"))
+               .when(~promo_ok, F.lit("invalid_promo"))
                .when(F.col("unknown_customer"), F.lit("unknown_customer"))
                .when(F.col("unknown_address"), F.lit("unknown_address"))
                .when(F.col("empty_order"), F.lit("empty_order"))
-               .otherwise(F.col("_line_reason")))
+               .otherwise(F.col("_reason")))
     # Accepted orders: ids above the stored maximum in request order, totals at current prices.
     top = existing_orders.agg(F.max("order_id")).first()[0] or 0
     # Order ids follow request order without gaps: the stored maximum plus the number
     # of accepted requests up to and including this one.
-    flagged = (numbered.select("request_id", "_seq").join(acc_flag, "request_id")
-               .withColumn("_one", F.lit(1)))
-    ids = (running_sums_before(flagged, [], "_seq", {"_before": "_one"}, chunk)
+    accepted = decided.filter("_acc")
+    ids = (running_sums_before(accepted.withColumn("_one", F.lit(1)), [], "_seq", {"_before": "_one"}, chunk)
            .select("request_id", (F.lit(top) + F.col("_before") + 1).cast("long").alias("order_id")))
-    acc_lines = (lines.join(acc_flag, "request_id").join(prices, "product_id")
-                 .select("request_id", "line_no", "product_id", "quantity", F.col("_price").alias("unit_price")))
+    acc_lines = lines.filter("_acc").select("request_id", "line_no", "product_id", "quantity", F.col("_price").alias("unit_price"))
     gross = acc_lines.groupBy("request_id").agg(F.sum(line_revenue()).alias("_gross"))
     totals = (accepted.join(gross, "request_id")
               .withColumn("total_amount", F.when(F.col("discount_pct").isNotNull(),
                                                  apply_discount("_gross", "discount_pct"))
                           .otherwise(F.col("_gross").cast(MONEY)))
-              .join(ids, "request_id").select("request_id", "order_id", "total_amount"))
+              .join(ids, "request_id"))
     outcomes = (flags.select("request_id", outcome.alias("outcome"))
-                .join(totals, "request_id", "left")
+                .join(totals.select("request_id", "order_id", "total_amount"), "request_id", "left")
                 .select("request_id", "outcome", "order_id", F.col("total_amount").cast(MONEY))
                 .orderBy("request_id"))
     # New headers carry only what the request decides; status and the rest take the
     # table's declared defaults.
     new_orders = apply_defaults(
-        inp.requests.join(totals, "request_id")
-        .join(accepted.select("request_id", "promo_id"), "request_id")
-        .select("order_id", "customer_id", "address_id", "promo_id", "total_amount",
-                F.col("requested_at").alias("created_at")),
+        totals.select("order_id", "customer_id", "address_id", "promo_id", "total_amount", F.col("requested_at").alias("created_at")),
         "shop_orders")
     stock_taken = acc_lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("taken"))
     promo_uses = (accepted.filter(F.col("discount_pct") > 0).groupBy("promo_id")
