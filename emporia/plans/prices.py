@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import pricing
-from emporia.sources.snapshots import table_path, write_table
+from emporia.sources.snapshots import append_new, table_path, write_table
 from emporia.sources.store import Store
 
 
@@ -46,9 +46,5 @@ def run_apply_price_updates(spark: SparkSession, store_dir: str, out_dir: str) -
     """
     s = _store(spark, store_dir)
     path = write_table(pricing.apply_price_updates(s), out_dir, "products")
-    history = pricing.price_history_from_updates(s)
-    target = table_path(out_dir, "price_history")
-    history.limit(0).write.mode("append").parquet(target)  # an empty history on the first run
-    logged = spark.read.schema(history.schema).parquet(target).select("update_id")
-    history.join(logged, "update_id", "left_anti").select(*history.columns).write.mode("append").parquet(target)
+    append_new(pricing.price_history_from_updates(s), table_path(out_dir, "price_history"), "update_id")
     return path

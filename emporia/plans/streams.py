@@ -34,6 +34,11 @@ def stream_price_changes(spark: SparkSession, store_dir: str) -> DataFrame:
     return jobs.run_price_changes(spark, store_dir, Store.open(spark, store_dir), work_dir(spark, "price_changes"))
 
 
+def stream_order_payments(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Orders with completed payments, from both streams as they arrive, and whether they are paid in full."""
+    return jobs.run_order_payments(spark, store_dir, work_dir(spark, "order_payments"))
+
+
 def stream_place_orders(spark: SparkSession, store_dir: str) -> DataFrame:
     """Checkout over a stream of requests, carrying stock and promo use between batches."""
     return jobs.run_place_orders(spark, store_dir, Store.open(spark, store_dir), work_dir(spark, "place_orders"))

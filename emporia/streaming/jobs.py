@@ -8,8 +8,7 @@ return the job's current result as a batch DataFrame.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from emporia.functions.dates import utc_date
 from emporia.functions.money import MONEY
 from emporia.operators import checkout
+from emporia.sources.snapshots import append_new
 from emporia.sources.store import Store, counted
 from emporia.streaming.sinks import batch_writer, read_batches, read_latest, run_available, table_stream
 
@@ -34,9 +34,10 @@ PRICE_LOG_SCHEMA = T.StructType([
     T.StructField("update_id", T.LongType()), T.StructField("product_id", T.LongType()),
     T.StructField("old_price", T.DecimalType(10, 2)), T.StructField("new_price", T.DecimalType(10, 2)),
     T.StructField("changed_at", T.TimestampType())])
-PRICE_STATE_SCHEMA = T.StructType([
-    T.StructField("last_update_id", T.LongType()), T.StructField("last_cents", T.LongType()),
-    T.StructField("last_changed_at", T.TimestampType())])
+PRICE_STEP_COLUMNS = ["update_id", "product_id", "old_price", "new_price", "changed_at"]
+PAID_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("total_amount", T.DecimalType(12, 2)),
+    T.StructField("paid_amount", T.DecimalType(18, 2)), T.StructField("first_paid_at", T.TimestampType())])
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("outcome", T.StringType()),
     T.StructField("order_id", T.LongType()), T.StructField("total_amount", T.DecimalType(18, 2))])
@@ -80,85 +81,111 @@ def run_wishlist_dedupe(spark: SparkSession, source_root: str, work: str,
 
 
 def _price_step(key, batches, state):
-    """Apply one product's updates of a micro-batch in update-id order."""
-    rows = pd.concat(list(batches)).sort_values("update_id")
-    if state.exists:
-        last_uid, last_cents, last_changed = state.get
-    else:
-        last_uid, last_cents, last_changed = None, None, None
-    out = []
-    for r in rows.itertuples(index=False):
-        if last_uid is not None and r.update_id <= last_uid:
-            continue
-        last_uid = int(r.update_id)
-        changed = pd.Timestamp(r.changed_at)
-        if last_changed is not None and changed < pd.Timestamp(last_changed):
-            continue
-        new_cents = int(Decimal(r.new_price) * 100)
-        old_cents = last_cents if last_cents is not None else int(Decimal(r.stored_price) * 100)
-        if new_cents != old_cents:
-            out.append((r.update_id, r.product_id, Decimal(old_cents) / 100, Decimal(new_cents) / 100, changed))
-        last_cents, last_changed = new_cents, changed
-    state.update((last_uid, last_cents, last_changed))
-    yield pd.DataFrame(out, columns=["update_id", "product_id", "old_price", "new_price", "changed_at"])
+    """Apply one product's updates of a micro-batch in update-id order; prices are in hundredths, times in microseconds.
+
+    Stale updates never raise the latest time, so it is the running maximum over all earlier ones.
+    """
+    rows = pd.concat(list(batches)).drop_duplicates("update_id").sort_values("update_id")
+    last_id, last_price, latest = state.get if state.exists else (None, int(rows["stored_price"].iloc[0]), None)
+    if last_id is not None:
+        rows = rows[rows["update_id"] > last_id]
+    if rows.empty:
+        return
+    times = rows["changed_at"].to_numpy()
+    reached = np.maximum.accumulate(times if latest is None else np.maximum(times, latest))
+    applied = rows[times == reached]
+    before = np.concatenate([[last_price], applied["new_price"].to_numpy()])
+    state.update((int(rows["update_id"].iloc[-1]), int(before[-1]), int(reached[-1])))
+    yield applied.assign(old_price=before[:-1])[applied["new_price"].to_numpy() != before[:-1]][PRICE_STEP_COLUMNS]
 
 
 def run_price_changes(spark: SparkSession, source_root: str, store: Store, work: str,
-                      files_per_batch: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None, history: str | None = None) -> DataFrame:
     """The price log from the update stream, keeping each product's last price as state.
 
     Updates apply per product in update-id order; one whose ``changed_at`` is earlier
     than the last applied update's is stale and dropped. Repeats of an update id
-    already seen are skipped, so copies cost no extra state.
+    already seen are skipped, so copies cost no extra state. Logged rows are appended to the price
+    history at ``history`` (in ``work`` if not given), once each, however often a batch is replayed.
     """
-    stored = store["products"].select("product_id", F.col("price").alias("stored_price"))
+    history = history or f"{work}/price_history.parquet"
+    stored = store["products"].select("product_id", (F.col("price") * 100).cast("long").alias("stored_price"))
     updates = (table_stream(spark, source_root, "price_updates", files_per_batch)
                .filter(F.col("new_price").isNotNull())
+               .select("update_id", "product_id", (F.col("new_price") * 100).cast("long").alias("new_price"),
+                       F.unix_micros("changed_at").alias("changed_at"))
                .join(stored, "product_id"))
-    log = updates.groupBy("product_id").applyInPandasWithState(
-        _price_step, PRICE_LOG_SCHEMA, PRICE_STATE_SCHEMA, "append", "NoTimeout")
-    run_available(log, batch_writer(f"{work}/out"), f"{work}/checkpoint", mode="append")
-    return read_batches(spark, f"{work}/out", PRICE_LOG_SCHEMA).drop("batch_id").orderBy("update_id")
+    steps = updates.groupBy("product_id").applyInPandasWithState(
+        _price_step, ", ".join(f"{c} long" for c in PRICE_STEP_COLUMNS), "last_id long, last_price long, latest long", "append", "NoTimeout")
+    log = steps.select("update_id", "product_id", *[(F.col(c) / 100).cast("decimal(10,2)").alias(c) for c in ("old_price", "new_price")],
+                       F.timestamp_micros("changed_at").alias("changed_at"))
+    run_available(log, lambda rows, _: append_new(rows, history, "update_id"), f"{work}/checkpoint", mode="append")
+    return spark.read.schema(PRICE_LOG_SCHEMA).parquet(history).orderBy("update_id")
+
+
+def run_order_payments(spark: SparkSession, source_root: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Orders with their completed payments, whichever of the two arrives first, and whether they are paid in full.
+
+    Both streams feed one aggregate per order. Its state has no time limit, as a payment may come with
+    any delay, and neither have the payment ids by which repeats are recognised.
+    """
+    paid = (table_stream(spark, source_root, "payments", files_per_batch)
+            .filter((F.col("status") == "completed") & F.col("amount").isNotNull())
+            .dropDuplicates(["payment_id"])
+            .select("order_id", F.lit(None).cast("decimal(12,2)").alias("total_amount"), "amount", "paid_at"))
+    orders = table_stream(spark, source_root, "shop_orders", files_per_batch).select(
+        "order_id", "total_amount", F.lit(None).cast("decimal(12,2)").alias("amount"), F.lit(None).cast("timestamp").alias("paid_at"))
+    matched = orders.union(paid).groupBy("order_id").agg(
+        F.max("total_amount").alias("total_amount"), F.sum("amount").cast(MONEY).alias("paid_amount"),
+        F.min("paid_at").alias("first_paid_at"))
+    run_available(matched, batch_writer(f"{work}/out"), f"{work}/checkpoint", mode="update")
+    return (read_latest(spark, f"{work}/out", ["order_id"], PAID_SCHEMA).dropna(subset=["total_amount", "paid_amount"])
+            .withColumn("is_settled", F.col("paid_amount") >= F.col("total_amount")).orderBy("order_id"))
+
+
 
 
 def run_place_orders(spark: SparkSession, source_root: str, store: Store, work: str,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None, full_every: int = 20) -> DataFrame:
     """Checkout over a stream of requests, carrying stock and promo use between batches.
 
-    After batch n the cumulative stock taken per product, promo uses and the largest
-    order id are written under ``state/batch_id=n``; batch n reads batch n-1's state,
-    so a replayed batch starts from the same state and overwrites its own output.
+    Batch n writes the stock it took, the promos it used and the largest order id under
+    ``state/batch_id=n``; every ``full_every``-th batch writes the sums since the start instead. A
+    batch starts from the last full copy and the changes since, and never reads its own folder,
+    so a replayed one starts from the same state and overwrites its own output.
     Request ids must arrive in increasing order across batches.
     """
     state_root, out_root = f"{work}/state", f"{work}/out"
     base_max = store["shop_orders"].agg(F.max("order_id")).first()[0] or 0
     customers, addresses = store["customers"], store["addresses"]
 
+    def carried(kind: str, key: str, value: str, batch_id: int) -> DataFrame:
+        """Sums over all batches before this one."""
+        if batch_id == 0:
+            return spark.createDataFrame([], f"{key} long, {value} long")
+        full = (batch_id - 1) // full_every * full_every
+        changes = spark.read.parquet(*[f"{state_root}/batch_id={i}/{kind}" for i in range(full, batch_id)])
+        return changes.groupBy(key).agg(F.sum(value).cast("long").alias(value))
+
     def step(requests: DataFrame, batch_id: int) -> None:
         requests = requests.persist()
-        if batch_id == 0:
-            taken = spark.createDataFrame([], "product_id long, taken long")
-            uses = spark.createDataFrame([], "promo_id long, uses int")
-            top = base_max
-        else:
-            prev = f"{state_root}/batch_id={batch_id - 1}"
-            taken = spark.read.parquet(f"{prev}/taken")
-            uses = spark.read.parquet(f"{prev}/uses")
-            top = spark.read.parquet(f"{prev}/meta").first()[0]
+        taken, uses = carried("taken", "product_id", "taken", batch_id), carried("uses", "promo_id", "uses", batch_id)
+        top = spark.read.parquet(f"{state_root}/batch_id={batch_id - 1}/meta").first()[0] if batch_id else base_max
         products = checkout.decrement_stock(store["products"], taken)
         promos = checkout.record_promo_usage(store["promo_codes"], uses)
         inp = checkout.CheckoutInputs(requests, customers, addresses, products, promos)
-        last = spark.createDataFrame([(top,)], "order_id long")
-        run = checkout.place_orders(inp, last)
+        run = checkout.place_orders(inp, spark.createDataFrame([(top,)], "order_id long"))
         here = f"{state_root}/batch_id={batch_id}"
         outcomes = run["outcomes"].persist()
         outcomes.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
         run["orders"].write.mode("overwrite").parquet(f"{work}/orders/batch_id={batch_id}")
         run["lines"].write.mode("overwrite").parquet(f"{work}/lines/batch_id={batch_id}")
-        (taken.unionByName(run["stock"]).groupBy("product_id").agg(F.sum("taken").cast("long").alias("taken"))
-         .write.mode("overwrite").parquet(f"{here}/taken"))
-        (uses.unionByName(run["promo_uses"]).groupBy("promo_id").agg(F.sum("uses").cast("int").alias("uses"))
-         .write.mode("overwrite").parquet(f"{here}/uses"))
+        for kind, key, value, new, before in (("taken", "product_id", "taken", run["stock"], taken),
+                                              ("uses", "promo_id", "uses", run["promo_uses"], uses)):
+            changes = new.select(key, F.col(value).cast("long").alias(value)).filter(F.col(key).isNotNull())
+            if batch_id % full_every == 0:
+                changes = changes.unionByName(before).groupBy(key).agg(F.sum(value).alias(value))
+            changes.write.mode("overwrite").parquet(f"{here}/{kind}")
         new_top = outcomes.agg(F.max("order_id")).first()[0]
         spark.createDataFrame([(max(top, new_top or 0),)], "max_order_id long") \
             .write.mode("overwrite").parquet(f"{here}/meta")

@@ -17,7 +17,7 @@ from emporia.streaming import jobs
 from tests.compare import normalized
 
 
-def _split(src_dir: str, table: str, key: str, parts: int, dest: str, only: range | None = None) -> None:
+def _split(src_dir: str, table: str, key: str | list, parts: int, dest: str, only: range | None = None) -> None:
     """Write a table as ``parts`` files in key order (oldest first), or only some of them."""
     frame = pq.read_table(os.path.join(src_dir, f"{table}.parquet")).sort_by(key)
     size = -(-frame.num_rows // parts)
@@ -66,8 +66,39 @@ def test_price_stream_matches_batch_and_survives_restart(spark, sf_small, scratc
 def test_checkout_stream_matches_batch_and_survives_restart(spark, sf_small, scratch):
     expected = normalized(orders.place_orders(spark, sf_small).collect())
     store = Store.open(spark, sf_small)
-    _split(sf_small, "order_requests", "request_id", 3, scratch, only=range(0, 1))
-    jobs.run_place_orders(spark, scratch, store, f"{scratch}/work", files_per_batch=1)
-    _split(sf_small, "order_requests", "request_id", 3, scratch, only=range(1, 3))
-    got = jobs.run_place_orders(spark, scratch, store, f"{scratch}/work", files_per_batch=1)
+    _split(sf_small, "order_requests", "request_id", 4, scratch, only=range(0, 1))
+    jobs.run_place_orders(spark, scratch, store, f"{scratch}/work", files_per_batch=1, full_every=2)
+    _split(sf_small, "order_requests", "request_id", 4, scratch, only=range(1, 4))
+    got = jobs.run_place_orders(spark, scratch, store, f"{scratch}/work", files_per_batch=1, full_every=2)
     assert normalized(got.collect()) == expected
+
+
+def _paid_orders(store_dir: str) -> list[tuple]:
+    orders = pd.read_parquet(os.path.join(store_dir, "shop_orders.parquet")).drop_duplicates("order_id")
+    paid = pd.read_parquet(os.path.join(store_dir, "payments.parquet")).drop_duplicates("payment_id")
+    paid = paid[(paid.status == "completed") & paid.amount.notna()].merge(orders[["order_id", "total_amount"]], on="order_id")
+    out = []
+    for order_id, rows in paid.groupby("order_id"):
+        total, amount, first = rows.total_amount.iloc[0], sum(rows.amount), rows.paid_at.min()
+        out.append((order_id, total, amount, None if pd.isna(first) else first.to_pydatetime(), amount >= total))
+    return out
+
+
+def test_payments_before_and_after_their_orders(spark, sf_small, scratch):
+    """Payments come in reverse, a batch of them repeats after a restart, and half of the orders come last."""
+    _split(sf_small, "payments", [("payment_id", "descending")], 3, scratch, only=range(0, 2))
+    _split(sf_small, "shop_orders", "order_id", 2, scratch, only=range(1, 2))
+    jobs.run_order_payments(spark, scratch, f"{scratch}/work", files_per_batch=1)
+    _split(sf_small, "payments", [("payment_id", "descending")], 3, scratch, only=range(2, 3))
+    _split(sf_small, "shop_orders", "order_id", 2, scratch, only=range(0, 1))
+    again = pq.read_table(f"{scratch}/payments.parquet/part-000.parquet")
+    pq.write_table(again, f"{scratch}/payments.parquet/part-009.parquet")
+    got = jobs.run_order_payments(spark, scratch, f"{scratch}/work", files_per_batch=1)
+    assert normalized(got.collect()) == normalized(_paid_orders(sf_small))
+
+
+def test_replayed_price_batch_adds_nothing(spark, sf_small, scratch):
+    store = Store.open(spark, sf_small)
+    expected = jobs.run_price_changes(spark, sf_small, store, f"{scratch}/first", history=f"{scratch}/log").collect()
+    again = jobs.run_price_changes(spark, sf_small, store, f"{scratch}/second", history=f"{scratch}/log").collect()
+    assert expected and again == expected
