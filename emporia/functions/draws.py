@@ -1,7 +1,7 @@
 """Repeatable random draws that do not depend on partitioning.
 
-A draw is the first 8 hex digits of ``md5('<seed>:<name>:<id>')`` read as an unsigned
-32-bit integer. The same seed, name and id always give the same value, on any
+A share is drawn from the first 8 hex digits of ``md5('<seed>:<name>:<id>')`` read as an
+unsigned 32-bit integer, a number from the first 15. The same seed, name and id always give the same value, on any
 cluster and with any partitioning, and DuckDB computes the same number.
 """
 
@@ -29,12 +29,10 @@ def draw_unit(seed: int, name: str, key) -> Column:
 
 
 def draw_int(seed: int, name: str, key, low: int, high: int) -> Column:
-    """Uniform integer in [low, high], inclusive."""
-    span = high - low + 1
-    return (F.lit(low) + F.floor(draw_unit(seed, name, key) * span)).cast("long")
+    """Integer in [low, high], inclusive, each as likely as the others but for one part in 2**60 / (high - low).
 
-
-def draw_index(seed: int, name: str, key, n) -> Column:
-    """Uniform 1-based index into ``n`` items (``n`` may be a column)."""
-    return (F.floor(draw_unit(seed, name, key) * _col(n) if not isinstance(n, int) else
-                    draw_unit(seed, name, key) * F.lit(n)) + 1).cast("long")
+    It comes from the first 15 digits of the same hash, so that rows of any table can be drawn by number.
+    """
+    text = F.concat(F.lit(f"{seed}:{name}:"), _col(key).cast("string"))
+    wide = F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+    return F.lit(low).cast("long") + wide % F.lit(high - low + 1).cast("long")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.dates import utc_month
+from emporia.functions.skew import lookup
 from emporia.sources.store import Store, counted
 
 # Relative standard deviation of the distinct-count sketches.
@@ -70,8 +71,7 @@ def approx_monthly_active_customers(store: Store, rsd: float = ACTIVE_RSD,
     Groups whose estimate is below ``exact_below`` get an exact count instead.
     """
     addr = store["addresses"].select("address_id", "city").dropDuplicates(["address_id"])
-    orders = (counted(store["shop_orders"]).select("customer_id", "address_id", "created_at")
-              .join(addr, "address_id", "left")
+    orders = (lookup(counted(store["shop_orders"]).select("customer_id", "address_id", "created_at"), addr, "address_id")
               .select("customer_id", "city", utc_month("created_at").alias("month")))
     keys = ["month", "city"]
     est = orders.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("_est"))

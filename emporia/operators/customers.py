@@ -51,10 +51,8 @@ def customer_running_total(store: Store, chunk_seconds: int = 60) -> DataFrame:
     (customer, time chunk) groups; each chunk's count, sum and last total are carried
     into later chunks through a table with one row per chunk.
     """
-    cust = store.clean_customers().select("customer_id", "first_name", "last_name")
     orders = (store.counted_orders()
               .select("order_id", "customer_id", "created_at", "total_amount")
-              .join(cust.select("customer_id"), "customer_id", "left_semi")
               .withColumn("_chunk", F.floor(F.unix_micros("created_at") / F.lit(chunk_seconds * 1_000_000)))
               # dealt out by chunk as well, or all orders of a customer would meet in one task
               .repartition("customer_id", "_chunk"))
@@ -74,7 +72,8 @@ def customer_running_total(store: Store, chunk_seconds: int = 60) -> DataFrame:
     chunks = local.filter(F.col("_rn") == 1).select("customer_id", "_chunk", "_chunk_n",
                                                    "_chunk_sum", "_chunk_last")
     # One row per customer-chunk; a customer has at most one chunk per minute of the
-    # calendar, so this window's groups stay bounded however many orders there are.
+    # calendar, so this window's groups stay bounded however many orders there are. These rows
+    # also take the customer's name to the orders, which never meet by customer alone.
     before = Window.partitionBy("customer_id").orderBy("_chunk")
     earlier = before.rowsBetween(Window.unboundedPreceding, -1)
     carries = chunks.select(
@@ -82,9 +81,8 @@ def customer_running_total(store: Store, chunk_seconds: int = 60) -> DataFrame:
         F.coalesce(F.sum("_chunk_n").over(earlier), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_chunk_sum").over(earlier), F.lit(0)).alias("_sum_before"),
         F.lag("_chunk_last").over(before).alias("_prev_chunk_last"),
-    )
+    ).join(store.clean_customers().select("customer_id", "first_name", "last_name"), "customer_id")
     result = (local.join(carries, ["customer_id", "_chunk"])
-              .join(cust, "customer_id")
               .select("customer_id", _full_name().alias("customer"), "order_id",
                       (F.col("_n_before") + F.col("_rn")).cast("int").alias("order_num"),
                       "total_amount",

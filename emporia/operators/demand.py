@@ -46,9 +46,8 @@ def forecast_product_demand(store: Store, as_of: str = "2025-01-01T00:00:00+00:0
         every = F.sum(past(first))
         return F.when(every > 0, F.sum(f"_{first}") / every).otherwise(0.0)
 
-    levels = sold.agg(level(0).alias("_now"), level(1).alias("_before"))  # one row
-    return (sold.join(F.broadcast(levels))
-            .select("product_id", F.greatest(past(0) * F.col("_now"), F.lit(0.0)).alias("forecast_units"),
-                    F.greatest(past(1) * F.col("_before"), F.lit(0.0)).alias("backtest_units"),
+    now, before = sold.agg(level(0), level(1)).first()
+    return (sold.select("product_id", F.greatest(past(0) * F.lit(now), F.lit(0.0)).alias("forecast_units"),
+                    F.greatest(past(1) * F.lit(before), F.lit(0.0)).alias("backtest_units"),
                     F.col("_0").cast("long").alias("last_units"))
             .orderBy("product_id"))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.dates import plus_days
-from emporia.functions.draws import draw_bits, draw_int, draw_unit
+from emporia.functions.draws import draw_int, draw_unit
 from emporia.functions.ordering import with_positions
+from emporia.functions.skew import lookup
 from emporia.schema import SCHEMAS
 
 # Word lists for generated text; the contents are invented and carry no meaning.
@@ -96,7 +97,7 @@ def gen_customers(spark: SparkSession, n: int, seed: int = 1, as_of: datetime =
     k = "customer_id"
     first = _pick(FIRST_NAMES, seed, "first_name", k)
     last = _pick(LAST_NAMES, seed, "last_name", k)
-    phone = F.concat(F.lit("+7"), F.lpad((draw_bits(seed, "phone", k) % 10_000_000_000).cast("string"), 10, "0"))
+    phone = F.concat(F.lit("+7"), F.lpad(draw_int(seed, "phone", k, 0, 9_999_999_999).cast("string"), 10, "0"))
     return _typed(rows.select(
         k, first.alias("first_name"), last.alias("last_name"),
         F.concat(F.lower(first), F.lit("."), F.col(k), F.lit("@mail.example")).alias("email"),
@@ -146,8 +147,8 @@ def gen_products(spark: SparkSession, n: int, categories: DataFrame, brands: Dat
         (draw_int(seed, "weight_kg", k, 100, 15_100) / 1000).cast("decimal(7,3)").alias("weight_kg"),
         _days_before(as_of, seed, "created_at", k, 729).alias("created_at"),
         F.lit(True).alias("is_active"))
-    joined = (drawn.join(F.broadcast(cats.withColumnRenamed("_idx", "_cat_idx")), "_cat_idx")
-              .join(F.broadcast(brs.withColumnRenamed("_idx", "_brand_idx")), "_brand_idx", "left"))
+    joined = (drawn.join(cats.withColumnRenamed("_idx", "_cat_idx"), "_cat_idx")
+              .join(brs.withColumnRenamed("_idx", "_brand_idx"), "_brand_idx", "left"))
     return _typed(joined, "products")
 
 
@@ -162,25 +163,29 @@ def gen_product_images(products: DataFrame, n: int = 2) -> DataFrame:
 
 
 def gen_orders(spark: SparkSession, n: int, customers: DataFrame, addresses: DataFrame, seed: int = 1,
-               as_of: datetime = DEFAULT_AS_OF, promo_ids: tuple[int, ...] = (1, 2, 3, 4),
+               as_of: datetime = DEFAULT_AS_OF, promos: DataFrame | None = None,
                promo_share: float = 0.2) -> DataFrame:
-    """``n`` order headers for existing customers, at their smallest address."""
+    """``n`` order headers for existing customers, at their smallest address.
+
+    ``promo_share`` of them use one of ``promos``, or of the promos 1 to 4 if none are given.
+    """
     cust = _numbered(customers, "customer_id")
     n_cust = cust.count()
     first_address = addresses.groupBy("customer_id").agg(F.min("address_id").alias("address_id"))
     k = "order_id"
     weights = [s for s, w in STATUS_WEIGHTS for _ in range(w)]
     rows = spark.range(1, n + 1).select(F.col("id").alias(k))
-    promo = F.element_at(F.array(*[F.lit(p) for p in promo_ids]),
-                         draw_int(seed, "promo", k, 1, len(promo_ids)).cast("int"))
+    promos = _numbered(spark.range(1, 5).toDF("promo_id") if promos is None else promos, "promo_id")
+    promo = draw_int(seed, "promo", k, 1, max(promos.count(), 1))
     drawn = rows.select(
         k, draw_int(seed, "customer", k, 1, max(n_cust, 1)).alias("_idx"),
-        F.when(draw_unit(seed, "has_promo", k) < promo_share, promo).alias("promo_id"),
+        F.when(draw_unit(seed, "has_promo", k) < promo_share, promo).alias("_promo_idx"),
         _pick(weights, seed, "status", k).alias("status"),
         F.lit(0).cast("decimal(12,2)").alias("total_amount"),
         _days_before(as_of, seed, "created_at", k, 364).alias("created_at"),
         F.lit(None).cast("timestamp").alias("shipped_at"), F.lit(None).cast("timestamp").alias("delivered_at"))
-    return _typed(drawn.join(cust, "_idx").join(first_address, "customer_id", "left"), "shop_orders")
+    with_promo = lookup(drawn, promos.withColumnRenamed("_idx", "_promo_idx"), "_promo_idx")
+    return _typed(with_promo.join(cust, "_idx").join(first_address, "customer_id", "left"), "shop_orders")
 
 
 def gen_order_items(orders: DataFrame, products: DataFrame, seed: int = 1) -> DataFrame:

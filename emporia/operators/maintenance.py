@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emporia.functions.draws import draw_int
 from emporia.functions.money import MONEY, apply_discount, line_revenue
 from emporia.functions.ordering import with_positions
+from emporia.functions.skew import lookup
 from emporia.schema import PAID_STATUSES, PAYMENT_METHODS, PRIMARY_KEYS, REFERENTIAL_ACTIONS, SCHEMAS
 from emporia.sources.store import Store
 
@@ -207,7 +208,7 @@ def delete_rows(store: Store, table: str, keys: DataFrame) -> tuple[Store, DataF
         for col, parent in nulled_cols.get(name, []):
             tag = f"_null_{col}"
             gone = doomed[parent].select(F.col(PRIMARY_KEYS[parent][0]).alias(col)).withColumn(tag, F.lit(True))
-            rows = rows.join(gone, col, "left").withColumn(col, F.when(F.col(tag).isNull(), F.col(col)))
+            rows = lookup(rows, gone, col).withColumn(col, F.when(F.col(tag).isNull(), F.col(col)))
             nulled = nulled | F.coalesce(F.col(tag), F.lit(False))
         rows = rows.withColumn("_nulled", nulled)
         if "_gone" not in rows.columns:

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from emporia.schema import (AUDITED_TABLES, FOREIGN_KEYS, LENGTH_LIMITS, NULLABLE,
                             ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES, PRIMARY_KEYS, SCHEMAS, UNIQUE_KEYS)
@@ -123,10 +124,17 @@ def check_domains(store: Store) -> DataFrame:
 
 
 def check_type_bounds(store: Store) -> DataFrame:
-    """Declared string length limits, in characters."""
+    """Declared string length limits, in characters, and decimals too large for their declared type.
+
+    The latter exist only in a store that was opened with ``stored_decimals``.
+    """
     out = []
-    for table, limits in LENGTH_LIMITS.items():
-        failures = [F.when(F.char_length(F.col(c)) > n, F.lit("length:" + c)) for c, n in limits.items()]
+    for table in [t for t in SCHEMAS if t in store.tables]:
+        failures = [F.when(F.char_length(F.col(c)) > n, F.lit("length:" + c)) for c, n in LENGTH_LIMITS.get(table, {}).items()]
+        failures += [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit("overflow:" + f.name))
+                     for f in SCHEMAS[table] if isinstance(f.dataType, DecimalType) and store[table].schema[f.name].dataType != f.dataType]
+        if not failures:
+            continue
         out.append(_explode_failures(store[table], table, failures))
     return _union(out)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from emporia.functions.dates import plus_days, utc_date, utc_instant, utc_month
 from emporia.functions.money import MONEY, line_revenue, money_sum, ratio
 from emporia.functions.ordering import rank_within
+from emporia.functions.skew import lookup
 from emporia.sources.store import Store
 
 
@@ -144,7 +145,7 @@ def brand_revenue_share(store: Store) -> DataFrame:
 
 def _order_city(store: Store, orders: DataFrame) -> DataFrame:
     addr = store["addresses"].select("address_id", "city").dropDuplicates(["address_id"])
-    return orders.join(addr, "address_id", "left")
+    return lookup(orders, addr, "address_id")
 
 
 def city_revenue_ranking(store: Store) -> DataFrame:

@@ -82,11 +82,10 @@ def build_store(spark: SparkSession, customers: int, products: int, orders: int,
     brands = dims["brands"] if dims else generate.gen_brands(spark)
     categories = dims["categories"] if dims else generate.gen_categories(spark)
     promos = dims["promo_codes"] if dims else generate.gen_promos(spark, as_of=as_of)
-    promo_ids = tuple(r[0] for r in promos.select("promo_id").orderBy("promo_id").collect()) or (1,)
     cust = generate.gen_customers(spark, customers, seed, as_of)
     addr = generate.gen_addresses(cust, seed)
     prods = generate.gen_products(spark, products, categories, brands, seed, as_of)
-    heads = generate.gen_orders(spark, orders, cust, addr, seed, as_of, promo_ids=promo_ids)
+    heads = generate.gen_orders(spark, orders, cust, addr, seed, as_of, promos=promos)
     lines = generate.gen_order_items(heads, prods, seed)
     totals = maintenance.apply_promo_discounts(maintenance.recompute_order_totals(heads, lines), promos)
     return Store({

@@ -7,6 +7,7 @@ new snapshots (orders and lines appended, stock decremented, promo uses counted)
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.operators import checkout
 from emporia.sources.snapshots import write_table
@@ -74,16 +75,31 @@ def record_promo_usage(spark: SparkSession, store_dir: str) -> DataFrame:
         .orderBy("promo_id")
 
 
-def run_place_orders(spark: SparkSession, store_dir: str, out_dir: str) -> DataFrame:
+class OrderRejected(ValueError):
+    """A strict checkout met a request that can't be placed; nothing was written."""
+
+    def __init__(self, request_id: int, reason: str, rejected: int) -> None:
+        super().__init__(f"request {request_id}: {reason} ({rejected} rejected in all)")
+        self.request_id, self.reason, self.rejected = request_id, reason, rejected
+
+
+def run_place_orders(spark: SparkSession, store_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Place all requests and write the changed tables under ``out_dir``.
 
     New lines get item ids above the stored maximum, in (order id, line) order.
-    Returns the outcomes as written.
+    Returns the outcomes as written. With ``strict``, a single request that can't be placed
+    raises :class:`OrderRejected` for the first one, before anything is written.
     """
     from emporia.operators.maintenance import assign_surrogate_keys
 
     s = _store(spark, store_dir)
     run = checkout.place_orders(inputs(s), s["shop_orders"])
+    if strict:
+        run["outcomes"] = run["outcomes"].checkpoint()
+        first, rejected = run["outcomes"].filter(F.col("outcome") != checkout.ACCEPTED).agg(
+            F.min(F.struct("request_id", "outcome")), F.count(F.lit(1))).first()
+        if rejected:
+            raise OrderRejected(first.request_id, first.outcome, rejected)
     outcomes_path = f"{out_dir}/checkout_outcomes.parquet"
     run["outcomes"].write.mode("overwrite").parquet(outcomes_path)
     write_table(s["shop_orders"].unionByName(run["orders"]), out_dir, "shop_orders")

@@ -129,6 +129,11 @@ def run_finalize_order_totals(spark: SparkSession, store_dir: str, out_dir: str)
     return path
 
 
+def run_derive_payments(spark: SparkSession, store_dir: str, out_dir: str) -> str:
+    """Write the payments table for the order totals as stored."""
+    return write_table(derive_payments(spark, store_dir), out_dir, "payments")
+
+
 def run_recompute_order_totals(spark: SparkSession, store_dir: str, out_dir: str) -> str:
     s = _store(spark, store_dir)
     return write_table(maintenance.recompute_order_totals(s.clean_orders(), s.clean_items()),
@@ -179,7 +184,8 @@ def _later_holders(rows: DataFrame, table: str) -> DataFrame:
     others = sorted(set(rows.columns) - {*keys, "key", "rules"})
     for rule, columns in [("pk_duplicate", keys), *(("unique:" + ",".join(c), c) for t, c in UNIQUE_KEYS if t == table)]:
         present = reduce(and_, (F.col(c).isNotNull() for c in columns), F.size("rules") == 0)
-        order = Window.partitionBy(*columns, present).orderBy(*keys, *others)
+        alone = F.when(~present, F.xxhash64(*keys, *others))  # rows without the key don't meet
+        order = Window.partitionBy(*columns, alone).orderBy(*keys, *others)
         later = present & (F.row_number().over(order) > 1)
         rows = rows.withColumn("rules", F.when(later, F.array_append("rules", F.lit(rule))).otherwise(F.col("rules")))
     return rows
@@ -193,7 +199,7 @@ def run_store_load(spark: SparkSession, store_dir: str, out_dir: str) -> DataFra
     holds its unique key. Parents are written before the tables that refer to them.
     """
     checkpoint_dir(spark)
-    given = _store(spark, store_dir)
+    given = Store.open(spark, store_dir, stored_decimals=True)
     store = Store({table: given[table].dropDuplicates() for table in AUDITED_TABLES})
     own = reduce(DataFrame.unionByName, [quality.check_not_null(store), quality.check_ranges(store),
                                          quality.check_domains(store), quality.check_type_bounds(store)])

@@ -13,13 +13,22 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from emporia.schema import INPUT_TABLES, SCHEMAS
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one table file or folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+def read_table(spark: SparkSession, path: str, table: str, stored_decimals: bool = False) -> DataFrame:
+    """Read one table file or folder with its declared schema.
+
+    With ``stored_decimals``, decimals keep the type they have in the files, so that values too
+    large for the declared one can be found instead of stopping the read.
+    """
+    if not stored_decimals:
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+    rows = spark.read.parquet(path)
+    return rows.select(*[F.col(f.name) if isinstance(f.dataType, DecimalType) and isinstance(rows.schema[f.name].dataType, DecimalType)
+                         else F.col(f.name).cast(f.dataType) for f in SCHEMAS[table]])
 
 
 @dataclass
@@ -29,12 +38,13 @@ class Store:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, names: list[str] | None = None) -> "Store":
+    def open(cls, spark: SparkSession, root: str, names: list[str] | None = None,
+             stored_decimals: bool = False) -> "Store":
         """Open the tables stored as ``<root>/<name>.parquet`` (file or folder)."""
         tables = {}
         for name in names or INPUT_TABLES:
             path = os.path.join(root, f"{name}.parquet")
-            tables[name] = read_table(spark, path, name)
+            tables[name] = read_table(spark, path, name, stored_decimals)
         return cls(tables)
 
     def with_files(self, spark: SparkSession, root: str, names: list[str]) -> "Store":

@@ -15,7 +15,8 @@ def _jobs():
     for module in (reports, upkeep, orders, prices, generation, dashboards, models):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if not name.startswith("_") and fn.__module__ == module.__name__ and params == ["spark", "store_dir"]:
+            if not name.startswith("_") and fn.__module__ == module.__name__ and params == ["spark", "store_dir"] \
+                    and fn.__annotations__["return"] == "DataFrame":
                 yield f"{module.__name__.rsplit('.', 1)[-1]}.{name}", fn
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia.operators import maintenance, quality
+from emporia.operators.quality import check_type_bounds
 from emporia.plans import generation, orders, prices, upkeep
 from emporia.schema import AUDITED_TABLES
 from emporia.sources.store import Store
@@ -97,3 +98,32 @@ def test_generated_store_round_trip(spark, out_dir):
     store = Store.open(spark, out_dir, names=["brands", "categories", "promo_codes", "customers", "addresses",
                                                "products", "shop_orders", "order_items", "reviews", "wishlists"])
     assert quality.audit_all(store).count() == 0
+
+
+def test_strict_checkout_writes_nothing_if_a_request_fails(spark, sf_small, tmp_path):
+    outcomes = orders.place_orders(spark, sf_small).filter("outcome <> 'accepted'").collect()
+    with pytest.raises(orders.OrderRejected) as error:
+        orders.run_place_orders(spark, sf_small, str(tmp_path / "out"), strict=True)
+    first = min(outcomes, key=lambda r: r.request_id)
+    assert (error.value.request_id, error.value.reason, error.value.rejected) == (first.request_id, first.outcome, len(outcomes))
+    assert not (tmp_path / "out").exists()
+
+
+def test_payments_of_stored_totals(spark, sf_small, tmp_path):
+    written = spark.read.parquet(upkeep.run_derive_payments(spark, sf_small, str(tmp_path)))
+    assert normalized(written.collect()) == normalized(upkeep.derive_payments(spark, sf_small).collect())
+
+
+def test_too_large_decimals_are_reported_and_set_aside(spark, sf_small, tmp_path):
+    given = str(tmp_path / "given")
+    store = Store.open(spark, sf_small)
+    wide = store["products"].withColumn("price", F.when(F.col("product_id") == 7, F.lit("123456789012.50"))
+                                        .otherwise(F.col("price").cast("string")).cast("decimal(20,2)"))
+    for table, rows in store.replace(products=wide).tables.items():
+        rows.write.parquet(f"{given}/{table}.parquet")
+    found = check_type_bounds(Store.open(spark, given, stored_decimals=True))
+    assert [tuple(r) for r in found.filter("rule like 'overflow%'").collect()] == [("products", "overflow:price", "7")]
+    assert check_type_bounds(store).filter("rule like 'overflow%'").isEmpty()
+    upkeep.run_store_load(spark, given, str(tmp_path / "out"))
+    loaded = Store.open(spark, str(tmp_path / "out"), ["products"])["products"]
+    assert not loaded.isEmpty() and loaded.filter("product_id = 7").isEmpty()
