@@ -3,21 +3,23 @@
 Documents are rows and n-grams columns of an incidence matrix. Rows with equal sets are merged
 first. Two sets of similar size that are close enough differ in few columns, so when the columns
 are dealt into one part more than that, some part is equal in both: only rows that share a whole
-part are brought together. Such rows form blocks, and the product of two blocks counts the
-overlaps of their rows, leaving out pairs that sizes and parity sketches already rule out. Each
+part are brought together. Such rows form blocks. The product of two blocks adds up, column by
+column, how many n-grams their rows share, and leaves out pairs whose sizes are too far apart. Each
 product returns the links that join its rows, not all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia.llm.graphs import components
-from emporia.llm.texts import documents, free_name, map_texts, mix, split_words
+from emporia.llm.texts import documents, free_name, map_texts, mix, slices, split_words
 from emporia.session import checkpoint_dir
 
 PERCENT = 90
@@ -25,9 +27,9 @@ NGRAM = 3
 # Near copies, of which one is kept, share this much of their longer n-grams.
 COPY_PERCENT = 80
 COPY_NGRAM = 5
-SKETCH_BITS = 1024
 BLOCK_ROWS = 4096
 BLOCK_ENTRIES = 2_000_000
+PRODUCT_TERMS = 4_000_000
 OWNER_BITS = np.uint64(10)  # texts come in slices of at most 1024
 
 
@@ -99,33 +101,74 @@ def part_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.nda
     return [np.concatenate(k) if k else np.empty(0, np.int64) for k in found]
 
 
+def shared_parts(keys: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (key, set) by which sets with an equal part find each other, from the part keys of several sets.
+
+    A part that several of the sets have is sent on for one of them only. The others meet that one
+    under a key of their own, so that a part in very many sets stays a small group.
+    """
+    first = np.unique(ids, return_index=True)[1]
+    part = np.concatenate([keys[i] for i in first]) if len(first) else np.empty(0, np.int64)
+    holder = np.repeat(ids[first], [len(keys[i]) for i in first])
+    order = np.lexsort((holder, part))
+    part, holder = part[order], holder[order]
+    start = np.flatnonzero(np.diff(part, prepend=part[:1] - 1))
+    least = np.repeat(holder[start], np.diff(start, append=len(part)))
+    pairs = np.unique(np.stack([least, holder], 1)[least != holder], axis=0)
+    own = mix(pairs[:, 0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + pairs[:, 1].view(np.uint64)).view(np.int64) \
+        if len(pairs) else np.empty(0, np.int64)
+    return np.concatenate([part[start], own, own]), np.concatenate([holder[start], pairs[:, 0], pairs[:, 1]])
+
+
 def close_rows(sizes: np.ndarray, grams: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join all rows whose sets are close; with two sides, rows of different ones only."""
-    n, start = len(sizes), np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(n), sizes)
-    bits = np.zeros((n, SKETCH_BITS), bool)
-    for low in range(0, n, 512):
-        high = min(n, low + 512)
-        part = slice(start[low], start[high - 1] + sizes[high - 1])
-        where = (owner[part] - low) * SKETCH_BITS + (mix(grams[part]) % np.uint64(SKETCH_BITS)).astype(np.int64)
-        bits[low:high] = np.bincount(where, minlength=(high - low) * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1
-    sketch = np.packbits(bits, axis=1).view(np.uint64)
-    label, links, two = np.arange(n), [], len(np.unique(side)) > 1
-    for i in range(n - 1):
-        # a differing column flips one bit at most, so the sketches never overstate the difference
-        other = np.flatnonzero((label[i + 1:] != label[i]) & ((side[i + 1:] != side[i]) | (not two))) + i + 1
-        apart = np.bitwise_count(sketch[other] ^ sketch[i]).sum(1, dtype=np.int64)
-        other = other[apart * (100 + percent) <= (sizes[other] + sizes[i]) * (100 - percent)]
-        if not len(other):
-            continue
-        columns = np.concatenate([grams[start[j]:start[j] + sizes[j]] for j in other])
-        mine = grams[start[i]:start[i] + sizes[i]]
-        hit = mine[np.minimum(np.searchsorted(mine, columns), len(mine) - 1)] == columns
-        overlap = np.add.reduceat(hit, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
-        for j in other[100 * overlap >= percent * (sizes[other] + sizes[i] - overlap)]:
-            if label[j] != label[i]:
-                label[label == label[j]] = label[i]
-                links.append((i, int(j)))
+    """Links that join all rows whose sets are close; with two sides, rows of different ones only.
+
+    Rows are joined step by step: those that came last are multiplied with all that are left, and
+    whatever is close to one of them comes next. So rows of one group are never multiplied
+    with each other again.
+    """
+    n, two = len(sizes), len(np.unique(side)) > 1
+    column = np.unique(grams, return_inverse=True)[1]
+    mine, end = column, np.cumsum(sizes)  # the columns of each row
+    order = np.argsort(column, kind="stable")
+    holder, column = np.repeat(np.arange(n), sizes)[order], column[order]  # the rows of each column
+    left, links = np.ones(n, bool), []
+
+    def terms(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The columns of rows: which row each one is of, where its holders begin, and how many there are."""
+        columns = np.concatenate([mine[end[r] - sizes[r]:end[r]] for r in rows])
+        start = np.searchsorted(column, columns)
+        return np.repeat(np.arange(len(rows)), sizes[rows]), start, np.searchsorted(column, columns, "right") - start
+
+    def multiply(rows: np.ndarray) -> None:
+        """Join what is close to ``rows``, and remember it as the next ones."""
+        row, start, count = terms(rows)
+        row, place = np.repeat(row, count), np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+        other = holder[place]
+        one, two_ = sizes[rows[row]], sizes[other]
+        fits = left[other] & (100 * np.minimum(one, two_) >= percent * np.maximum(one, two_))
+        if two:
+            fits &= side[rows[row]] != side[other]
+        pairs, overlap = np.unique(row[fits] * n + other[fits], return_counts=True)
+        row, other = np.divmod(pairs, n)
+        close = 100 * overlap >= percent * (sizes[rows[row]] + sizes[other] - overlap)
+        found, at = np.unique(other[close], return_index=True)
+        links.extend(zip(rows[row[close][at]].tolist(), found.tolist()))
+        left[found] = False
+        coming.extend(found.tolist())
+
+    for first in range(n):
+        coming = [first] if left[first] else []
+        left[first] = False
+        while coming:
+            rows, coming = np.array(coming), []
+            weight = terms(rows)[2]
+            if weight.sum() > len(holder):  # many rows are joined by now: go on with the others only
+                holder, column = holder[left[holder]], column[left[holder]]
+                weight = terms(rows)[2]
+            load = np.add.reduceat(weight, np.cumsum(sizes[rows]) - sizes[rows])
+            for batch in np.split(rows, np.flatnonzero(np.diff(np.cumsum(load) // PRODUCT_TERMS)) + 1):
+                multiply(batch)
     return links
 
 
@@ -138,22 +181,29 @@ def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text:
     null text, have a null set_id and belong to no group. Repeated rows are linked like any others.
     """
     checkpoint_dir(docs.sparkSession)
-    outputs = (T.StructType().add("n_shingles", T.LongType()).add("set_hash", T.LongType())
-               .add("parts", T.ArrayType(T.LongType())))
+    text_key = free_name(docs, "text_key")
+    keyed = docs.withColumn(text_key, F.xxhash64(text))
+
+    def set_ids(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        return mix(sums_by(owner, mix(grams) >> np.uint64(1), len(sizes)) + sizes.astype(np.uint64)).view(np.int64)
 
     def describe(texts: list[bytes]) -> list:
         grams, sizes = ngram_sets(texts, ngram)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        ids = mix(sums_by(owner, mix(grams) >> np.uint64(1), len(sizes)) + sizes.astype(np.uint64)).view(np.int64)
-        return [sizes, pa.array(ids, mask=sizes == 0), part_keys(grams, sizes, percent)]
+        return [sizes, pa.array(set_ids(grams, sizes), mask=sizes == 0)]
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in slices(batch.column(0).to_pylist()):
+                grams, sizes = ngram_sets(part, ngram)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, shared_parts(part_keys(grams, sizes, percent), set_ids(grams, sizes)))),
+                                                 names=["part", "set_hash"])
 
-    keyed = docs.withColumn("_text_key", F.xxhash64(text))
-    rows = map_texts(keyed, outputs, describe, [*keep, "_text_key"], text).checkpoint()
-    parts = rows.select(F.explode("parts").alias("part"), "set_hash")
-    # copies of one set and the members of a hot part are summed up before they are shuffled
-    shared = (parts.groupBy("part").agg(F.min("set_hash").alias("first"), F.max("set_hash").alias("last"))
-              .filter("first < last").select("part", "first").checkpoint())
-    near = components(parts.join(shared, "part").select(F.col("set_hash").alias("a"), F.col("first").alias("b"))).checkpoint()
+    outputs = T.StructType().add("n_shingles", T.LongType()).add("set_hash", T.LongType())
+    rows = map_texts(keyed, outputs, describe, [*keep, text_key], text).checkpoint()
+    met = docs.select(F.col(text).cast("binary")).mapInArrow(parts, "part long, set_hash long").withColumn(
+        "first", F.min("set_hash").over(Window.partitionBy("part")))
+    near = components(met.filter("set_hash > first").select(F.col("set_hash").alias("a"), F.col("first").alias("b"))).checkpoint()
 
     def load(texts: list[bytes]) -> list:
         grams, sizes = ngram_sets(texts, ngram)
@@ -161,11 +211,11 @@ def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text:
         return [[grams[e - s:e].tobytes() for s, e in zip(sizes, ends)], sizes]
 
     one = (rows.join(near.select(F.col("node").alias("set_hash"), "root"), "set_hash")
-           .groupBy("set_hash", "root").agg(F.min("_text_key").alias("_text_key")))
-    texts = keyed.select("_text_key", text).join(one.select("_text_key"), "_text_key", "left_semi")
-    loaded = map_texts(texts, T.StructType().add("grams", T.BinaryType()).add("size", T.LongType()), load, ["_text_key"], text)
-    members = one.join(loaded.groupBy("_text_key").agg(F.first("grams").alias("grams"), F.first("size").alias("size")),
-                       "_text_key").checkpoint()
+           .groupBy("set_hash", "root").agg(F.min(text_key).alias(text_key)))
+    texts = keyed.select(text_key, text).join(one.select(text_key), text_key, "left_semi")
+    loaded = map_texts(texts, T.StructType().add("grams", T.BinaryType()).add("size", T.LongType()), load, [text_key], text)
+    members = one.join(loaded.groupBy(text_key).agg(F.first("grams").alias("grams"), F.first("size").alias("size")),
+                       text_key).checkpoint()
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_ENTRIES)).cast("int")
     blocked = members.join(members.groupBy("root").agg(blocks.alias("blocks")), "root").withColumn(
         "block", F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int"))
