@@ -149,26 +149,27 @@ def close_rows(sizes: np.ndarray, grams: np.ndarray, side: np.ndarray, percent:
         fits = left[other] & (100 * np.minimum(one, two_) >= percent * np.maximum(one, two_))
         if two:
             fits &= side[rows[row]] != side[other]
-        pairs, overlap = np.unique(row[fits] * n + other[fits], return_counts=True)
-        row, other = np.divmod(pairs, n)
+        sums = np.bincount(row[fits] * n + other[fits])
+        pairs = np.flatnonzero(sums)
+        overlap, (row, other) = sums[pairs], np.divmod(pairs, n)
         close = 100 * overlap >= percent * (sizes[rows[row]] + sizes[other] - overlap)
         found, at = np.unique(other[close], return_index=True)
         links.extend(zip(rows[row[close][at]].tolist(), found.tolist()))
         left[found] = False
         coming.extend(found.tolist())
 
+    held = n
     for first in range(n):
         coming = [first] if left[first] else []
         left[first] = False
-        while coming:
-            rows, coming = np.array(coming), []
-            weight = terms(rows)[2]
-            if weight.sum() > len(holder):  # many rows are joined by now: go on with the others only
-                holder, column = holder[left[holder]], column[left[holder]]
-                weight = terms(rows)[2]
-            load = np.add.reduceat(weight, np.cumsum(sizes[rows]) - sizes[rows])
-            for batch in np.split(rows, np.flatnonzero(np.diff(np.cumsum(load) // PRODUCT_TERMS)) + 1):
-                multiply(batch)
+        while coming and left.any():
+            if 2 * left.sum() <= held:  # many rows are joined by now: go on with the others only
+                holder, column, held = holder[left[holder]], column[left[holder]], left.sum()
+            rows = np.array(coming[:1024])
+            load = np.add.reduceat(terms(rows)[2], np.cumsum(sizes[rows]) - sizes[rows]) + n
+            size = max(1, int(np.searchsorted(np.cumsum(load), PRODUCT_TERMS)))
+            coming = coming[size:]
+            multiply(rows[:size])
     return links
 
 
@@ -205,27 +206,20 @@ def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text:
         "first", F.min("set_hash").over(Window.partitionBy("part")))
     near = components(met.filter("set_hash > first").select(F.col("set_hash").alias("a"), F.col("first").alias("b"))).checkpoint()
 
-    def load(texts: list[bytes]) -> list:
-        grams, sizes = ngram_sets(texts, ngram)
-        ends = np.cumsum(sizes)
-        return [[grams[e - s:e].tobytes() for s, e in zip(sizes, ends)], sizes]
-
     one = (rows.join(near.select(F.col("node").alias("set_hash"), "root"), "set_hash")
-           .groupBy("set_hash", "root").agg(F.min(text_key).alias(text_key)))
-    texts = keyed.select(text_key, text).join(one.select(text_key), text_key, "left_semi")
-    loaded = map_texts(texts, T.StructType().add("grams", T.BinaryType()).add("size", T.LongType()), load, [text_key], text)
-    members = one.join(loaded.groupBy(text_key).agg(F.first("grams").alias("grams"), F.first("size").alias("size")),
-                       text_key).checkpoint()
+           .groupBy("set_hash", "root").agg(F.min(text_key).alias(text_key), F.first("n_shingles").alias("size")).checkpoint())
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_ENTRIES)).cast("int")
-    blocked = members.join(members.groupBy("root").agg(blocks.alias("blocks")), "root").withColumn(
+    blocked = one.join(one.groupBy("root").agg(blocks.alias("blocks")), "root").withColumn(
         "block", F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int"))
+    # copies of one text are merged before they move; n-grams take more room than texts, so they are made in place
+    texts = keyed.groupBy(text_key).agg(F.first(F.col(text).cast("binary")).alias("body"))
     cells = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "set_hash", "size", "grams")
+        "block", "set_hash", text_key).join(texts, text_key).drop(text_key)
 
     def multiply(cell: pa.Table) -> pa.Table:
-        sizes = cell["size"].to_numpy()
-        grams = np.frombuffer(b"".join(cell["grams"].to_pylist()), np.uint64)
+        sets = [ngram_sets(part, ngram) for _, part in slices(cell["body"].to_pylist())]
+        grams, sizes = (np.concatenate(c) for c in zip(*sets))
         ids = cell["set_hash"].to_numpy()
         links = np.array(close_rows(sizes, grams, cell["block"].to_numpy(), percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})

@@ -65,3 +65,16 @@ def test_unrelated_texts_share_no_part():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_sets(docs, ["doc_id"]).count() == 0
+
+
+def test_groups_of_many_blocks(spark, monkeypatch):
+    """Near copies that fill several blocks are linked across them."""
+    monkeypatch.setattr("emporia.llm.shingle_join.BLOCK_ROWS", 8)
+    draw, base = random.Random(5), [f"w{i}" for i in range(60)]
+    texts = [" ".join(base[:at] + [f"x{draw.randrange(30)}"] * edits + base[at + edits:])
+             for at in range(0, 56, 2) for edits in (0, 1, 2, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups: dict = {}
+    for r in similar_sets(docs, ["doc_id"], 90).collect():
+        groups.setdefault(r.set_id, set()).add(r.doc_id)
+    assert {frozenset(g) for g in groups.values()} == expected(texts, 90)
