@@ -3,7 +3,8 @@
 Documents are rows and n-grams columns of an incidence matrix. Rows with equal sets are merged
 first. Two sets of similar size that are close enough differ in few columns, so when the columns
 are dealt into one part more than that, some part is equal in both: only rows that share a whole
-part are brought together. Such rows form blocks. The product of two blocks adds up, column by
+part are brought together. Small sketches then take groups apart that merely have a passage in common,
+and what is left forms blocks. The product of two blocks adds up, column by
 column, how many n-grams their rows share, and leaves out pairs whose sizes are too far apart. Each
 product returns the links that join its rows, not all pairs.
 """
@@ -27,6 +28,7 @@ NGRAM = 3
 # Near copies, of which one is kept, share this much of their longer n-grams.
 COPY_PERCENT = 80
 COPY_NGRAM = 5
+SKETCH_BITS = 1024
 BLOCK_ROWS = 4096
 BLOCK_ENTRIES = 2_000_000
 PRODUCT_TERMS = 4_000_000
@@ -120,6 +122,40 @@ def shared_parts(keys: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate([part[start], own, own]), np.concatenate([holder[start], pairs[:, 0], pairs[:, 1]])
 
 
+def parity_sketches(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits per set; a column that only one of two sets has changes one bit at most."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    where = owner * SKETCH_BITS + (mix(grams) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(where, minlength=len(sizes) * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1, axis=1)
+
+
+def rows_that_may_link(sizes: np.ndarray, sketches: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all rows whose sketches allow close sets; with two sides, rows of different ones only."""
+    sketches, two = sketches.view(np.uint64), len(np.unique(side)) > 1
+    left, links = np.ones(len(sizes), bool), []
+    for first in range(len(sizes)):
+        coming = [first] if left[first] else []
+        left[first] = False
+        while coming:
+            row = coming.pop()
+            other = np.flatnonzero(left & (side != side[row]) if two else left)
+            apart = np.bitwise_count(sketches[other] ^ sketches[row]).sum(1, dtype=np.int64)
+            found = other[apart * (100 + percent) <= (sizes[other] + sizes[row]) * (100 - percent)].tolist()
+            left[found] = False
+            links.extend((row, i) for i in found)
+            coming.extend(found)
+    return links
+
+
+def block_pairs(sets: DataFrame) -> DataFrame:
+    """Copies of the sets of each ``root`` for every pair of blocks (low, high) that its ``block`` is in."""
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_ENTRIES)).cast("int")
+    return (sets.join(sets.groupBy("root").agg(blocks.alias("blocks")), "root")
+            .withColumn("block", F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other"))
+
+
 def close_rows(sizes: np.ndarray, grams: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join all rows whose sets are close; with two sides, rows of different ones only.
 
@@ -191,7 +227,7 @@ def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text:
 
     def describe(texts: list[bytes]) -> list:
         grams, sizes = ngram_sets(texts, ngram)
-        return [sizes, pa.array(set_ids(grams, sizes), mask=sizes == 0)]
+        return [sizes, pa.array(set_ids(grams, sizes), mask=sizes == 0), [x.tobytes() for x in parity_sketches(grams, sizes)]]
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,29 +236,33 @@ def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, shared_parts(part_keys(grams, sizes, percent), set_ids(grams, sizes)))),
                                                  names=["part", "set_hash"])
 
-    outputs = T.StructType().add("n_shingles", T.LongType()).add("set_hash", T.LongType())
+    outputs = T.StructType().add("n_shingles", T.LongType()).add("set_hash", T.LongType()).add("sketch", T.BinaryType())
     rows = map_texts(keyed, outputs, describe, [*keep, text_key], text).checkpoint()
     met = docs.select(F.col(text).cast("binary")).mapInArrow(parts, "part long, set_hash long").withColumn(
         "first", F.min("set_hash").over(Window.partitionBy("part")))
     near = components(met.filter("set_hash > first").select(F.col("set_hash").alias("a"), F.col("first").alias("b"))).checkpoint()
 
+    def links_of(cell: pa.Table, links: list[tuple[int, int]]) -> pa.Table:
+        ids, ends = cell["set_hash"].to_numpy(), np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[ends[:, 0]], "b": ids[ends[:, 1]]})
+
+    def compare_sketches(cell: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint8).reshape(len(cell), -1)
+        return links_of(cell, rows_that_may_link(cell["size"].to_numpy(), sketches, cell["block"].to_numpy(), percent))
+
     one = (rows.join(near.select(F.col("node").alias("set_hash"), "root"), "set_hash")
-           .groupBy("set_hash", "root").agg(F.min(text_key).alias(text_key), F.first("n_shingles").alias("size")).checkpoint())
-    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_ENTRIES)).cast("int")
-    blocked = one.join(one.groupBy("root").agg(blocks.alias("blocks")), "root").withColumn(
-        "block", F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int"))
+           .groupBy("set_hash", "root").agg(F.min(text_key).alias(text_key), F.first("n_shingles").alias("size"),
+                                            F.first("sketch").alias("sketch")).checkpoint())
+    likely = components(block_pairs(one).groupBy("root", "low", "high").applyInArrow(compare_sketches, "a long, b long"))
+    one = one.drop("root", "sketch").join(likely.select(F.col("node").alias("set_hash"), "root"), "set_hash").checkpoint()
     # copies of one text are merged before they move; n-grams take more room than texts, so they are made in place
     texts = keyed.groupBy(text_key).agg(F.first(F.col(text).cast("binary")).alias("body"))
-    cells = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "set_hash", text_key).join(texts, text_key).drop(text_key)
+    cells = block_pairs(one).join(texts, text_key).drop(text_key)
 
     def multiply(cell: pa.Table) -> pa.Table:
         sets = [ngram_sets(part, ngram) for _, part in slices(cell["body"].to_pylist())]
         grams, sizes = (np.concatenate(c) for c in zip(*sets))
-        ids = cell["set_hash"].to_numpy()
-        links = np.array(close_rows(sizes, grams, cell["block"].to_numpy(), percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+        return links_of(cell, close_rows(sizes, grams, cell["block"].to_numpy(), percent))
 
     links = cells.groupBy("root", "low", "high").applyInArrow(multiply, "a long, b long")
     groups = components(links).select(F.col("node").alias("set_hash"), "root").checkpoint()
