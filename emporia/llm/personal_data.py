@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ from emporia.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
 FORMS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
-    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-VALUE = re.compile(r"[^\s\"'(<\[{=:,;]*[0-9@][^\s\"')>\]},;]*")
+VALUE = r"[^\s\"'(<\[{=:,;]*[0-9@][^\s\"')>\]},;]*"
+# What a match begins with: if none begins at the first character of such a run, none does at a later one.
+RUNS = {FORMS["email"]: r"[A-Za-z0-9._%+-]", FORMS["ip"]: "[0-9]", VALUE: r"[^\s\"'(<\[{=:,;]"}
 MIN_SCORE = 0.8
 MIN_VALUES = 5
 ROUNDS = 3
@@ -38,6 +41,25 @@ CANDIDATE = (T.StructType().add("start", T.LongType()).add("end", T.LongType()).
              .add("value", T.LongType()).add("patterns", T.ArrayType(T.LongType())))
 
 
+@lru_cache
+def compiled(form: str) -> tuple[re.Pattern, re.Pattern]:
+    """The form as it is, and for starts at the first character of a run only."""
+    run = RUNS.get(form)
+    return re.compile(form), re.compile(f"(?<!{run})(?={run}){form}" if run else form)
+
+
+def matches(form: str, text: str) -> Iterator[re.Match]:
+    """Leftmost matches that don't overlap, in time that grows with the text even in endless words.
+
+    After a match the rest of its run may hold another one, so that place is tried as well.
+    """
+    here, later = compiled(form)
+    end = 0
+    while match := here.match(text, end) or later.search(text, end):
+        yield match
+        end = match.end()
+
+
 def luhn(digits: str) -> bool:
     """Whether the digits, every second from the right doubled, sum to a multiple of ten."""
     total = sum(int(d) for d in digits[-1::-2])
@@ -56,7 +78,7 @@ def valid(kind: str, text: str) -> bool:
 def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     """Checked matches of the fixed forms, by start and then kind."""
     forms = FORMS if "@" in text else {k: f for k, f in FORMS.items() if k != "email"}
-    found = [(k, m.start(), m.end()) for k, form in forms.items() for m in form.finditer(text) if valid(k, m[0])]
+    found = [(k, m.start(), m.end()) for k, form in forms.items() for m in matches(form, text) if valid(k, m[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -84,7 +106,7 @@ def candidates(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
     for start, end in ends:
         yield {"start": start, "end": end, "seed": True, "value": number(text[start:end]),
                "patterns": patterns(text, start, end)}
-    for match in VALUE.finditer(text):
+    for match in matches(VALUE, text):
         start, end = match.start(), match.start() + len(match[0].rstrip(".!?*#$%&|"))
         while taken < len(ends) and max(e for _, e in ends[taken:taken + 1]) <= start:
             taken += 1
