@@ -4,8 +4,9 @@ Only documents are labelled, so token labels come first: a word of a toxic docum
 tagged when the word or its beginning is frequent there and almost absent from clean ones.
 Copies and near copies of one text count once, as they prove no more than one text does. The
 field then learns weights of words and beginnings and tag transitions from the tagged sequences.
-Every text is scored whole: the forward and backward recursions run over all its words, in chains
-of at most ``CHAIN`` words, and the marginals give the document's score and the offending offsets.
+Every text is scored whole: the forward and backward recursions run over all its words, and the
+marginals give the document's score and the offending offsets. Long texts lie in rows of ``CHAIN``
+words, and each row takes over the state in which the one before and the one after it leave off.
 """
 
 from __future__ import annotations
@@ -55,12 +56,19 @@ class TagField:
     bias: float
     moves: np.ndarray
 
-    def sweep(self, lean: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward and backward log-odds of the toxic tag; padding is at the end of a row."""
+    def sweep(self, lean: np.ndarray, filled: np.ndarray, before: np.ndarray | None = None,
+              after: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Forward and backward log-odds of the toxic tag; padding is at the end of a row.
+
+        ``before`` and ``after`` are the odds that a row's neighbours pass on to it, NaN where it has none.
+        """
         # as odds the recursions need no logarithm, and the moves bound every factor
         m, odds = np.exp(self.moves), np.exp(np.clip(lean, -40, 40)).T.copy()
         ahead, back = odds.copy(), np.ones_like(odds)
         follows = filled.T
+        if before is not None:
+            ahead[0] *= np.where(np.isnan(before), 1, (m[0, 1] + m[1, 1] * before) / (m[0, 0] + m[1, 0] * before))
+            back[-1] = np.where(np.isnan(after), 1, (m[1, 0] + m[1, 1] * after) / (m[0, 0] + m[0, 1] * after))
         for t in range(1, len(odds)):
             f = ahead[t - 1]
             ahead[t] *= (m[0, 1] + m[1, 1] * f) / (m[0, 0] + m[1, 0] * f)
@@ -69,14 +77,44 @@ class TagField:
             back[t] = np.where(follows[t + 1], (m[1, 0] + m[1, 1] * b) / (m[0, 0] + m[0, 1] * b), 1)
         return np.log(ahead).T, np.log(back).T
 
+    def passed_on(self, lean: np.ndarray, texts: np.ndarray, ends: np.ndarray, forward: bool) -> np.ndarray:
+        """The odds that each row gets from the row before it in its text, or from the one after it.
+
+        ``ends`` are the odds with which a row leaves off if it gets none. A whole row maps the odds
+        it gets to those it passes on by a 2 x 2 matrix, so long texts take one step for each row.
+        """
+        m = np.exp(self.moves)
+        step, columns = (m.T, range(lean.shape[1])) if forward else (m, range(lean.shape[1] - 1, -1, -1))
+        odds = np.exp(np.clip(lean, -40, 40))
+        through = np.broadcast_to(np.eye(2), (len(lean), 2, 2))
+        for t in columns:
+            through = step @ through
+            through[:, 1] *= odds[:, t, None]
+            through /= through.max((1, 2), keepdims=True)
+        out = np.full(len(texts), np.nan)
+        way = 1 if forward else -1
+        rows = range(1, len(texts)) if forward else range(len(texts) - 2, -1, -1)
+        for r in rows:
+            last = r - way
+            if texts[r] == texts[last]:
+                (a, b), (c, d) = through[last]
+                out[r] = ends[last] if np.isnan(out[last]) else (c + d * out[last]) / (a + b * out[last])
+        return out
+
     def marginals(self, words: Words) -> np.ndarray:
-        """The probability of each word to be toxic, given its whole chain."""
+        """The probability of each word to be toxic, given its whole text."""
         row, column, texts = chains(words)
         width = int(column.max(initial=-1)) + 1
         lean, filled = np.zeros((len(texts), width)), np.zeros((len(texts), width), bool)
         lean[row, column] = self.bias + self.words[features(words)].sum(1)
         filled[row, column] = True
         ahead, back = self.sweep(lean, filled)
+        long = np.bincount(texts)[texts] > 1 if len(texts) else np.zeros(0, bool)
+        if long.any():
+            part, owner = lean[long], texts[long]
+            before = self.passed_on(part, owner, np.exp(ahead[long, -1]), True)
+            after = self.passed_on(part, owner, np.exp((np.clip(lean, -40, 40) + back)[long, 0]), False)
+            ahead[long], back[long] = self.sweep(part, filled[long], before, after)
         return sigmoid((ahead + back)[row, column])
 
 
@@ -210,9 +248,12 @@ def tag_texts(docs: DataFrame, field: TagField, keep: list[str] | None = None) -
         score = text_scores(words.owner, chance, len(texts))
         spans: list[list[dict]] = [[] for _ in texts]
         last = -2
-        for i in np.flatnonzero(chance >= 0.5):
-            text, start = words.owner[i], words.text_start[words.owner[i]]
-            place = [len(texts[text][: p - start].decode("utf-8", "replace")) for p in (words.start[i], words.end[i])]
+        toxic = np.flatnonzero(chance >= 0.5)
+        # code points before each byte: all bytes but those that continue one
+        points = np.cumsum(np.concatenate([[0], (words.data & 0xC0) != 0x80])) if len(toxic) else None
+        for i in toxic:
+            text = words.owner[i]
+            place = [int(points[p] - points[words.text_start[text]]) for p in (words.start[i], words.end[i])]
             if last == i - 1 and spans[text]:
                 spans[text][-1]["end"] = place[1]
             else:
