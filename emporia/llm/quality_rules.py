@@ -8,10 +8,12 @@ Only DataFrame functions are used, and texts are read once and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.texts import documents
+from emporia.llm.texts import documents, free_name
 from emporia.session import checkpoint_dir
 
 SPACES = "[ \\t-\\r]+"
@@ -36,31 +38,38 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(EDGES)) != "")
     others = [c for c in docs.columns if c not in (text, "n_words", "word_chars", "n_symbols", "n_capitals",
                                                    "n_dup_lines", "n_repeat_words")]
+    words, windows, bits, keyed, alike, places = (free_name(docs, c) for c in (
+        "words", "windows", "bits", "keyed", "alike", "places"))
     split = docs.select(
         *others,
-        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES)).alias("_words"),
+        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES)).alias(words),
         F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace(body, "[^A-Z]+", "")).cast("long").alias("n_capitals"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"))
-    n = F.size("_words")
-    windows = F.when(n < 3, F.array().cast("array<bigint>")).otherwise(F.transform(
+    n = F.size(words)
+    hashes = F.when(n < 3, F.array().cast("array<bigint>")).otherwise(F.transform(
         F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))),
-        lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))))
-    # positions take the low bits that this text needs, the window's hash the others
-    bits = F.length(F.bin(n.cast("long")))
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
+    # positions take the low bits that this text needs, part of the window's hash the others
     hashed = split.select(*others, "n_symbols", "n_capitals", "n_dup_lines", n.cast("long").alias("n_words"),
-                          F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-                          windows.alias("_windows"), bits.alias("_bits"))
-    keyed = F.sort_array(F.transform("_windows", lambda h, i: F.call_function(
-        "shiftleft", h, F.col("_bits")).bitwiseOR(i.cast("long"))))
-    hashed = hashed.withColumn("_keyed", keyed)
-    top = lambda k: F.call_function("shiftright", k, F.col("_bits"))
-    equal = F.filter("_keyed", lambda k, i: (
-        (top(k) == top(F.get("_keyed", i + 1))) | (top(k) == top(F.get("_keyed", i - 1)))))
-    place = F.transform(equal, lambda k: k.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1))
-    hashed = hashed.withColumn("_places", F.sort_array(place))
-    covered = F.aggregate(F.transform("_places", lambda p, i: F.least(
-        F.lit(3).cast("long"), F.coalesce(F.get("_places", i + 1) - p, F.lit(3).cast("long")))),
+                          F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+                          hashes.alias(windows), F.length(F.bin(n.cast("long"))).alias(bits))
+    hashed = hashed.withColumn(keyed, F.sort_array(F.transform(windows, lambda h, i: F.call_function(
+        "shiftleft", h, F.col(bits)).bitwiseOR(i.cast("long")))))
+
+    def beside(column: str, part: Callable[[Column], Column]) -> Column:
+        """The items of a sorted array that agree in ``part`` with one next to them."""
+        return F.filter(column, lambda k, i: F.coalesce(part(k) == part(F.get(column, i + 1)), F.lit(False))
+                        | F.coalesce((i > 0) & (part(k) == part(F.get(column, i - 1))), F.lit(False)))
+
+    place = lambda k: k.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(bits)) - 1)
+    # few windows agree in a part of their hash; whole hashes settle which of those are equal
+    hashed = hashed.withColumn(alike, F.sort_array(F.transform(
+        beside(keyed, lambda k: F.call_function("shiftright", k, F.col(bits))),
+        lambda k: F.struct(F.get(windows, place(k).cast("int")).alias("hash"), place(k).alias("place")))))
+    hashed = hashed.withColumn(places, F.sort_array(F.transform(beside(alike, lambda k: k["hash"]), lambda k: k["place"])))
+    covered = F.aggregate(F.transform(places, lambda p, i: F.least(
+        F.lit(3).cast("long"), F.coalesce(F.get(places, i + 1) - p, F.lit(3).cast("long")))),
         F.lit(0).cast("long"), lambda a, b: a + b)
     return (hashed.withColumn("n_repeat_words", covered)
             .select(*others, "n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words"))
@@ -100,6 +109,7 @@ def judge(counts: DataFrame, fence: float = FENCE, group_rows: int = GROUP_ROWS)
             return (high + fence * (high - low) + RATIOS[k]).alias(k)
         return groups.select(*keys, F.when(F.col("rows") >= group_rows, F.struct(*(limit(k) for k in ratios))).alias(name))
 
+    lang, source, chosen_limits = (free_name(counts, c) for c in ("lang_", "source_", "limits"))
     own = limits(sketches, "own", "lang", "source")
     by_lang = limits(merged("lang"), "by_lang", "lang").withColumnRenamed("lang", "lang_")
     overall = merged().select(F.struct(*(
@@ -107,13 +117,13 @@ def judge(counts: DataFrame, fence: float = FENCE, group_rows: int = GROUP_ROWS)
          - fence * F.kll_sketch_get_quantile_double(k, F.lit(0.25)) + RATIOS[k]).alias(k) for k in ratios)).alias("overall"))
     chosen = (own.join(by_lang, F.col("lang").eqNullSafe(F.col("lang_")), "left")
               .join(F.broadcast(overall))  # one row
-              .select(F.col("lang").alias("lang_"), F.col("source").alias("source_"),
-                      F.coalesce("own", "by_lang", "overall").alias("limits")))
-    judged = rows.join(chosen, F.col("lang").eqNullSafe(F.col("lang_")) & F.col("source").eqNullSafe(F.col("source_")), "left")
+              .select(F.col("lang").alias(lang), F.col("source").alias(source),
+                      F.coalesce("own", "by_lang", "overall").alias(chosen_limits)))
+    judged = rows.join(chosen, F.col("lang").eqNullSafe(F.col(lang)) & F.col("source").eqNullSafe(F.col(source)), "left")
     above = F.lit(False)
     for k, ratio in ratios.items():
-        above = above | F.coalesce(ratio > F.col("limits")[k], F.lit(False))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~above).drop("lang_", "source_", "limits")
+        above = above | F.coalesce(ratio > F.col(chosen_limits)[k], F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~above).drop(lang, source, chosen_limits)
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
