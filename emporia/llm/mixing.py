@@ -71,14 +71,16 @@ def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: i
         REPEATS * blocks, F.round(F.col("target") * blocks / F.col("source_size"))).cast("long").alias("slots"))
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_slots)
     plan = plan.filter("slots > 0").withColumn("shards", shards)
-    # a large source's draws are dealt out to many tasks before they are made
+    # a large source's draws and slots are dealt out to many tasks before they are made; with a number
+    # of partitions given, the few short rows that stand for them aren't put together again
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = plan.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / shard_slots))).alias("run"))
-    draws = runs.repartition("source_no", "run").select("*", F.explode(F.sequence(
+    draws = runs.repartition(tasks, "source_no", "run").select("*", F.explode(F.sequence(
         F.col("run") * shard_slots, F.least((F.col("run") + 1) * shard_slots, F.col("slots")) - 1)).alias("draw"))
     counts = (draws.withColumn("shard", F.pmod(F.xxhash64("source_no", "draw"), F.col("shards")))
               .groupBy("source_no", "shard", "blocks").agg(F.count(F.lit(1)).alias("count")))
     ahead = F.sum("count").over(Window.partitionBy("source_no").orderBy("shard")) - F.col("count")
-    slots = counts.withColumn("first", ahead).select("source_no", "shard", "blocks", F.explode(
+    slots = counts.withColumn("first", ahead).repartition(tasks, "source_no", "shard").select("source_no", "shard", "blocks", F.explode(
         F.sequence(F.col("first"), F.col("first") + F.col("count") - 1)).alias("slot"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
     block = shuffled(F.col("slot") % F.col("blocks"), F.col("blocks"), F.xxhash64("source_no", turn))
@@ -108,6 +110,7 @@ def mix_documents(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     parts = placed.withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(
         F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)))))
     takes = mix_slots(targets, block_words).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("takes"))
+    takes = takes.hint("merge")  # it grows with the words, though its plan starts from a row for each source
     overlap = (F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words))
     kept = ["source", "size", "source_size", "target"]
     return (parts.join(takes, ["source_no", "block"], "left")
