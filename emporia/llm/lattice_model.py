@@ -1,8 +1,7 @@
 """Language model scores that sum over every way to cut a text into given pieces.
 
 The pieces and their first scores come from an existing vocabulary; expectation-maximisation
-over all words of the training documents fits the scores to the corpus. A word that they have
-is a piece as well: its share of the corpus is one more way to write it. A text's probability
+over all words of the training documents fits the scores to the corpus. A text's probability
 is the sum over all segmentations, by a forward recursion in log space. No piece crosses from
 one word into the next, so the sum is a product over words, and each distinct word of the
 corpus is solved once. Scores of the most frequent words go to all tasks in a table of fixed
@@ -25,7 +24,6 @@ from emporia.llm.byte_pairs import read_ranks
 from emporia.llm.texts import documents, fold, mix, prefix_sums, range_hashes, slices, split_words
 from emporia.session import checkpoint_dir
 
-LONGEST_PIECE = 24  # bytes; longer ones are runs of one mark
 CELLS = 1 << 18
 FREQUENT_WORDS = 1 << 18
 COUNTED_WORDS = 300_000
@@ -34,10 +32,11 @@ ROUNDS = 3
 
 @dataclass
 class Pieces:
-    """Hashes of pieces in sorted order, with natural log scores."""
+    """Hashes of pieces in sorted order, with natural log scores; ``longest`` is in bytes."""
 
     hashes: np.ndarray
     scores: np.ndarray
+    longest: int
 
     def __post_init__(self):
         # most hashes find a place of their own in the first table, the rest in the next ones
@@ -64,13 +63,13 @@ class Pieces:
 
 def first_pieces(ranks: dict[bytes, int]) -> Pieces:
     """Pieces of an existing vocabulary; a piece's first score falls with its rank."""
-    chosen = [p for p in ranks if len(p) <= LONGEST_PIECE]
+    chosen = [p for p in ranks if len(p) == 1 or len((b"." + p[1:] + b".").split()) == 1]  # no blank but the first byte
     data = np.frombuffer(b"".join(chosen), np.uint8)
     end = np.cumsum([len(p) for p in chosen])
     hashes = range_hashes(prefix_sums(data), np.concatenate([[0], end[:-1]]), end)
     order = np.argsort(hashes)
     rank = np.array([ranks[p] for p in chosen], float)[order]
-    return Pieces(hashes[order], -np.log(rank + 10) - np.log(np.log(len(rank) + 10)))
+    return Pieces(hashes[order], -np.log(rank + 10) - np.log(np.log(len(rank) + 10)), max(map(len, chosen), default=0))
 
 
 def by_length(words: list[bytes]) -> Iterator[np.ndarray]:
@@ -99,14 +98,15 @@ def lattice(words: list[bytes], pieces: Pieces, weights: np.ndarray | None = Non
         sums = prefix_sums(np.frombuffer(b"".join(texts), np.uint8))
         begin = np.cumsum(size) - size
         steps = []
-        for length in range(1, min(longest, LONGEST_PIECE) + 1):
+        scores = pieces.scores.astype(np.float32)
+        for length in range(1, min(longest, pieces.longest) + 1):
             start = np.arange(longest - length + 1)
             inside = start + length <= size[:, None]
             at = np.where(inside, begin[:, None] + start, 0)
             index = pieces.find(range_hashes(sums, at, at + length * inside))
-            steps.append((length, np.where(inside, index, -1)))
-        scores = pieces.scores.astype(np.float32)
-        steps = [(n, i, np.where(i >= 0, scores[i], -np.inf)) for n, i in steps if (i >= 0).any()]
+            index = np.where(inside, index, -1)
+            if (index >= 0).any():
+                steps.append((length, index, np.where(index >= 0, scores[index], -np.inf)))
         ahead = np.full((len(texts), longest + 1), -np.inf, np.float32)
         ahead[:, 0] = 0
         for j in range(1, longest + 1):
@@ -176,27 +176,34 @@ def fit_pieces(counts: DataFrame, n_texts: int, pieces: Pieces, rounds: int = RO
         with np.errstate(divide="ignore"):
             scores = np.log(uses) - np.log(uses.sum() + n_texts + 1)
         alive = scores > -60
-        pieces, single = Pieces(pieces.hashes[alive], scores[alive]), single[alive]
+        pieces, single = Pieces(pieces.hashes[alive], scores[alive], pieces.longest), single[alive]
     return pieces
 
 
-def score_words(counts: DataFrame, pieces: Pieces, total: int, unseen: float) -> DataFrame:
-    """Rows (hash, count, log10 probability) of all counted words.
-
-    A word is written whole, by its share of ``total``, or in pieces, with the weight ``unseen``.
-    """
+def score_words(counts: DataFrame, pieces: Pieces) -> DataFrame:
+    """Rows (hash, count, log10 probability) of all counted words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column(0).to_pylist()
-            with np.errstate(divide="ignore"):
-                whole = np.log(batch.column(1).to_numpy() * ((1 - unseen) / max(total, 1)))
-            score = np.logaddexp(whole, np.log(unseen) + lattice(words, pieces)[0]) / np.log(10)
+            score = lattice(words, pieces)[0] / np.log(10)
             yield pa.RecordBatch.from_arrays([pa.array(split_words(words).hash.view(np.int64)), batch.column(1),
                                               pa.array(score)], names=["hash", "count", "score"])
 
     return counts.mapInArrow(run, "hash long, count long, score double")
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """Words with counts from a bound on, set by a histogram of counts so that at most ``most`` pass."""
+    level = F.floor(8 * F.log2(F.col("count") + 1))
+    bound, left = 0, most
+    for row in sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True):  # some 500 at most
+        left -= row["count"]
+        if left < 0:
+            bound = row.level + 1
+            break
+    return words.filter(level >= bound)
+
+
 def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int],
                 frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Each row's log10 probabilities, learned from the rows that meet ``training``.
@@ -209,19 +216,17 @@ def score_texts(docs: DataFrame, training: Column, ranks: dict[bytes, int],
     checkpoint_dir(docs.sparkSession)
     counts = count_words(docs, training).checkpoint()
     texts = docs.filter(training).count()
-    seen = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1)),
-                      F.count(F.when(F.col("count") == 1, 1))).first()
+    seen = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
     total, distinct = seen[0] + texts, seen[1] + (texts > 0)
     pieces = fit_pieces(counts, texts, first_pieces(ranks))
-    # words met once tell how often a new one comes
-    unseen = min(max(seen[2] / seen[0], 0.01), 0.5) if seen[0] else 1.0
-    words = score_words(counts, pieces, total, unseen).checkpoint()
+    words = score_words(counts, pieces).checkpoint()
 
-    top = words.orderBy(F.desc("count"), "hash").limit(frequent_words).toPandas().sort_values("hash")
+    top = most_frequent(words, frequent_words).toPandas().sort_values("hash")
     known = [top["hash"].to_numpy(), top["count"].to_numpy(), top["score"].to_numpy()]
     shared = docs.sparkSession.sparkContext.broadcast(known)
     smooth = float(np.log10(total + distinct + 1))
-    end = (float(np.log10(texts + 1)) - smooth, float(np.log10((texts + 1) / (total + 1))))
+    # a text ends with the probability that all pieces leave
+    end = (float(np.log10(texts + 1)) - smooth, float(np.log10(max(1 - np.exp(pieces.scores).sum(), 1e-15))))
     names = ["row", "doc_id", "hash", "n", "n_tokens", "n_known", "base", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,10 @@
 """Scores, rules, mixing and personal data on small made-up tables with odd rows."""
 
 import collections
+import itertools
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporia.llm import factorisation, lattice_model, mixing, personal_data, quality_rules, toxic_spans
 from emporia.llm.byte_pairs import read_ranks
+from emporia.llm.texts import LETTERS, split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 GOOD = "the river ran past old houses and a mill where people met in the evening to talk about work"
@@ -152,3 +155,61 @@ def test_personal_data(spark):
     assert kinds(len(texts) - 1) == [("identifier", "QX-77-12")]
     clean = {r.doc_id: r.text for r in personal_data.redact(spark, docs, "").collect()}
     assert clean[0] is None and clean[4] == "call [PHONE] now" and re.fullmatch(r"write to \[EMAIL\] or \[IP\], not .*", clean[2])
+
+
+def test_forms_match_in_endless_words():
+    draw = random.Random(3)
+    forms = [*personal_data.FORMS.values(), personal_data.VALUE]
+    for _ in range(5000):
+        text = "".join(draw.choices("a1.@-+_%)(= ,2]>:;", k=draw.randrange(1, 24)))
+        for form in forms:
+            assert [m.span() for m in personal_data.matches(form, text)] == [m.span() for m in re.finditer(form, text)]
+    # a million letters would take hours if every one of them began a new attempt
+    text = "a" * 1_000_000 + " x@mail.example.com " + "1" * 1_000_000
+    assert personal_data.fixed_spans(text) == [("email", 1_000_001, 1_000_019)]
+
+
+def test_marginals_count_all_tag_sequences(monkeypatch):
+    draw = np.random.default_rng(5)
+    field = toxic_spans.TagField(draw.normal(0, 0.6, toxic_spans.BUCKETS), -0.5, draw.normal(0, 1.5, (2, 2)))
+    words = split_words([b"one two three four five six seven eight", b"", b"nine", b"ten eleven"], LETTERS)
+    lean = field.bias + field.words[toxic_spans.features(words)].sum(1)
+    want = []
+    for text in (0, 2, 3):
+        own = lean[words.owner == text]
+        tags = np.array(list(itertools.product((0, 1), repeat=len(own))))
+        weight = np.exp(tags @ own + field.moves[tags[:, :-1], tags[:, 1:]].sum(1))
+        want += list(weight @ tags / weight.sum())
+    for chain in (3, 4, 256):  # texts of several rows, the last one full or not, and of one row
+        monkeypatch.setattr(toxic_spans, "CHAIN", chain)
+        assert np.allclose(field.marginals(words), want)
+
+
+def test_spans_are_code_points(spark):
+    field = toxic_spans.TagField(np.full(toxic_spans.BUCKETS, 5.0), 0.0, np.zeros((2, 2)))
+    texts = ["1 \u20ac nitwit 2 \U0001f600 fool", "12 fool"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in toxic_spans.tag_texts(made, field, ["doc_id"]).collect()}
+    assert [[(s.start, s.end) for s in spans[i]] for i in (0, 1)] == [[(2, len(texts[0]))], [(3, 7)]]
+
+
+def test_rules_take_any_column_names(spark):
+    # Made up for the test: columns named like the working columns.
+    rows = spark.createDataFrame([(1, GOOD * 4, "en", "a", 1, 2, 3)],
+                                 "doc_id long, text string, lang string, source string, words int, limits int, places int")
+    row = quality_rules.judge(quality_rules.text_counts(rows)).first()
+    assert (row.words, row.limits, row.places, row.base_failed) == (1, 2, 3, True)
+
+
+def test_text_score_is_the_sum_of_its_words(docs, monkeypatch):
+    letters = {bytes([b]): b for b in range(256)} | {b" the": 256, b"th": 257, b"river": 258}
+    pieces = lattice_model.first_pieces(letters)
+    pieces.scores -= 3  # leaves some probability to the end of a text
+    monkeypatch.setattr(lattice_model, "fit_pieces", lambda *_: pieces)
+    end = math.log10(1 - np.exp(pieces.scores).sum())
+    rows = lattice_model.score_texts(docs, F.lit(True), letters, frequent_words=5).collect()
+    texts = {r[0]: r[1] or "" for r in ROWS}
+    for row in rows:
+        words = [w.encode() for w in texts[row.doc_id].split()]
+        want = end + sum(lattice_model.lattice(words, pieces)[0]) / math.log(10) if words else end
+        assert abs(row.score - want) < 1e-4 * abs(want)
