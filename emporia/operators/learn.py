@@ -7,10 +7,12 @@ distributed positions because ALS needs integer ids.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.dates import utc_date
@@ -57,34 +59,45 @@ def rating_data(store: Store, holdout: float = 0.2, seed: int = 1) -> DataFrame:
     return reviews.join(users, "customer_id").join(items, "product_id").withColumn("split", split)
 
 
-def product_rating_model(store: Store, rank: int = 4, reg: float = 5.0, iters: int = 10,
-                         shrink: float = 20.0, seed: int = 1) -> DataFrame:
-    """Fit a rating model on the training reviews; predictions for the held-out reviews.
+def unreviewed_products(data: DataFrame, model: ALSModel, k: int) -> DataFrame:
+    """Each customer's ``k`` products with the best factors among those they haven't reviewed.
+
+    Customers with about as many reviews are served together: so many more products are asked
+    for that ``k`` remain, and the rows in all stay in proportion to the reviews.
+    """
+    reviewed = data.select("_user", "_item").distinct()
+    sized = reviewed.groupBy("_user").agg(F.ceil(F.log2(F.count(F.lit(1))) / 2).alias("_size"))
+    sizes = [r[0] for r in sized.select("_size").distinct().collect()]  # powers of four, so some 16 at most
+    best = reduce(DataFrame.union, (
+        model.recommendForUserSubset(sized.filter(F.col("_size") == size), k + 4 ** size) for size in sizes))
+    fresh = (best.select("_user", F.explode("recommendations").alias("_r"))
+             .select("_user", F.col("_r._item").alias("_item"), F.col("_r.rating").alias("_over"))
+             .join(reviewed, ["_user", "_item"], "left_anti"))
+    order = Window.partitionBy("_user").orderBy(F.desc("_over"), "_item")
+    return (fresh.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .join(data.select("_user", "customer_id").distinct(), "_user")
+            .join(data.select("_item", "product_id").distinct(), "_item"))
+
+
+def product_rating_model(store: Store, rank: int = 4, reg: float = 0.8, iters: int = 10, k: int = 5,
+                         seed: int = 1) -> DataFrame:
+    """Learn customer and product factors from ratings; predict held-out ones and recommend products.
 
-    The model is the global mean plus shrunk customer and product biases, with ALS
-    factors fitted to what the biases leave unexplained. Customers or products unseen
-    in training fall back to the biases alone. Returns customer_id, product_id,
-    rating, prediction for the test split; the same model scores any pair, including
-    products the customer never reviewed.
+    A prediction is the mean rating plus the product of both factors; customers and products that
+    the training reviews lack get the mean. Rows with a ``rating`` are the held-out reviews. Rows
+    with a ``rank`` are the ``k`` best products that a customer hasn't reviewed, by prediction.
+    Spark's factorisation takes int ids, so there can be at most 2^31 customers or products.
     """
-    data = rating_data(store, seed=seed)
+    data = rating_data(store, seed=seed).checkpoint()
     train = data.filter(F.col("split") == "train")
     mean = train.agg(F.avg("rating")).first()[0] or 0.0
-    item_bias = (train.groupBy("_item")
-                 .agg((F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + shrink)).alias("_bi")))
-    with_item = train.join(item_bias, "_item")
-    user_bias = (with_item.groupBy("_user")
-                 .agg((F.sum(F.col("rating") - mean - F.col("_bi")) / (F.count(F.lit(1)) + shrink)).alias("_bu")))
-    residual = (with_item.join(user_bias, "_user")
-                .withColumn("_resid", (F.col("rating") - mean - F.col("_bi") - F.col("_bu")).cast("float")))
-    als = ALS(rank=rank, regParam=reg, maxIter=iters, seed=seed, userCol="_user", itemCol="_item",
-              ratingCol="_resid", coldStartStrategy="nan")
-    model = als.fit(residual)
-    test = data.filter(F.col("split") == "test")
-    scored = (model.transform(test)
-              .join(item_bias, "_item", "left").join(user_bias, "_user", "left"))
-    factor = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
-    guess = F.lit(mean) + F.coalesce("_bi", F.lit(0.0)) + F.coalesce("_bu", F.lit(0.0)) + factor
-    return (scored.select("customer_id", "product_id", F.col("rating").cast("double"),
-                          F.least(F.greatest(guess, F.lit(1.0)), F.lit(5.0)).cast("double").alias("prediction"))
-            .orderBy("customer_id", "product_id"))
+    model = ALS(rank=rank, regParam=reg, maxIter=iters, seed=seed, userCol="_user", itemCol="_item", ratingCol="_over",
+                coldStartStrategy="nan").fit(train.withColumn("_over", (F.col("rating") - mean).cast("float")))
+    tested = model.transform(data.filter(F.col("split") == "test")).select(
+        "customer_id", "product_id", F.col("rating").cast("double"), F.lit(None).cast("int").alias("rank"),
+        F.nanvl("prediction", F.lit(0.0)).alias("_over"))
+    advised = unreviewed_products(data, model, k).select(
+        "customer_id", "product_id", F.lit(None).cast("double").alias("rating"), "rank", F.col("_over").cast("double"))
+    guess = F.least(F.greatest(F.col("_over") + mean, F.lit(1.0)), F.lit(5.0))
+    return (tested.union(advised).select("customer_id", "product_id", "rating", guess.alias("prediction"), "rank")
+            .orderBy("customer_id", F.col("rank").asc_nulls_first(), "product_id"))
