@@ -7,8 +7,6 @@ distributed positions because ALS needs integer ids.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -59,24 +57,15 @@ def rating_data(store: Store, holdout: float = 0.2, seed: int = 1) -> DataFrame:
     return reviews.join(users, "customer_id").join(items, "product_id").withColumn("split", split)
 
 
-def unreviewed_products(data: DataFrame, model: ALSModel, k: int) -> DataFrame:
-    """Each customer's ``k`` products with the best factors among those they haven't reviewed.
-
-    Customers with about as many reviews are served together: so many more products are asked
-    for that ``k`` remain, and the rows in all stay in proportion to the reviews.
-    """
-    reviewed = data.select("_user", "_item").distinct()
-    sized = reviewed.groupBy("_user").agg(F.ceil(F.log2(F.count(F.lit(1))) / 2).alias("_size"))
-    sizes = [r[0] for r in sized.select("_size").distinct().collect()]  # powers of four, so some 16 at most
-    best = reduce(DataFrame.union, (
-        model.recommendForUserSubset(sized.filter(F.col("_size") == size), k + 4 ** size) for size in sizes))
-    fresh = (best.select("_user", F.explode("recommendations").alias("_r"))
-             .select("_user", F.col("_r._item").alias("_item"), F.col("_r.rating").alias("_over"))
-             .join(reviewed, ["_user", "_item"], "left_anti"))
-    order = Window.partitionBy("_user").orderBy(F.desc("_over"), "_item")
-    return (fresh.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .join(data.select("_user", "customer_id").distinct(), "_user")
-            .join(data.select("_item", "product_id").distinct(), "_item"))
+def unreviewed_products(data: DataFrame, wishlists: DataFrame, model: ALSModel, k: int) -> DataFrame:
+    """The ``k`` products with the best factors among those that a customer wished for but hasn't reviewed."""
+    pairs = ["customer_id", "product_id"]
+    wished = (wishlists.select(*pairs).distinct().join(data.select(*pairs), pairs, "left_anti")
+              .join(data.select("_user", "customer_id").distinct(), "customer_id")
+              .join(data.select("_item", "product_id").distinct(), "product_id"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("_over"), "product_id")
+    return (model.transform(wished).withColumn("_over", F.nanvl("prediction", F.lit(0.0)))
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
 
 
 def product_rating_model(store: Store, rank: int = 4, reg: float = 0.8, iters: int = 10, k: int = 5,
@@ -85,7 +74,7 @@ def product_rating_model(store: Store, rank: int = 4, reg: float = 0.8, iters: i
 
     A prediction is the mean rating plus the product of both factors; customers and products that
     the training reviews lack get the mean. Rows with a ``rating`` are the held-out reviews. Rows
-    with a ``rank`` are the ``k`` best products that a customer hasn't reviewed, by prediction.
+    with a ``rank`` are the ``k`` best products on a customer's wishlist, by prediction, that the customer hasn't reviewed.
     Spark's factorisation takes int ids, so there can be at most 2^31 customers or products.
     """
     data = rating_data(store, seed=seed).checkpoint()
@@ -96,7 +85,7 @@ def product_rating_model(store: Store, rank: int = 4, reg: float = 0.8, iters: i
     tested = model.transform(data.filter(F.col("split") == "test")).select(
         "customer_id", "product_id", F.col("rating").cast("double"), F.lit(None).cast("int").alias("rank"),
         F.nanvl("prediction", F.lit(0.0)).alias("_over"))
-    advised = unreviewed_products(data, model, k).select(
+    advised = unreviewed_products(data, store["wishlists"], model, k).select(
         "customer_id", "product_id", F.lit(None).cast("double").alias("rating"), "rank", F.col("_over").cast("double"))
     guess = F.least(F.greatest(F.col("_over") + mean, F.lit(1.0)), F.lit(5.0))
     return (tested.union(advised).select("customer_id", "product_id", "rating", guess.alias("prediction"), "rank")

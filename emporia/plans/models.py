@@ -16,5 +16,5 @@ def customer_rfm_clusters(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def product_rating_model(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Predicted ratings of held-out reviews, and the best products that each customer hasn't reviewed."""
+    """Predicted ratings of held-out reviews, and the best unreviewed products on each wishlist."""
     return learn.product_rating_model(Store.open(spark, store_dir))

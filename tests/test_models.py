@@ -35,7 +35,8 @@ def test_factors_learn_tastes_and_recommend_unreviewed_products(spark):
     reviews = [(i * 1000 + j, i, j, 5 if (i + j) % 2 == 0 else 1) for i in range(60) for j in range(40) if draw.random() < 0.4]
     reviews += [(90_000 + j, 99, j, 5 if j % 2 else 1) for j in range(38)]  # has reviewed all but two
     table = spark.createDataFrame(reviews, "review_id long, customer_id long, product_id long, rating int")
-    rows = learn.product_rating_model({"reviews": table}, k=3).collect()
+    wishes = table.select("customer_id").distinct().join(table.select("product_id").distinct(), how="cross")
+    rows = learn.product_rating_model({"reviews": table, "wishlists": wishes}, k=3).collect()
     tested = [r for r in rows if r.rank is None]
     assert all((r.prediction > 3) == (r.rating == 5) for r in tested)
     advised = {(r.customer_id, r.product_id): r.rank for r in rows if r.rank}
