@@ -2,10 +2,10 @@
 
 Documents are rows and n-grams columns of an incidence matrix. Rows with equal sets are merged
 first. Two sets of similar size that are close enough differ in few columns, so when the columns
-are dealt into one part more than that, some part is equal in both: only rows that share a whole
-part are brought together. Such rows form blocks. The product of two blocks adds up, column by
-column, how many n-grams their rows share, and leaves out pairs whose sizes are too far apart. Each
-product returns the links that join its rows, not all pairs.
+are dealt into more parts than that, some parts are equal in both: only rows that share whole parts,
+and not just the most frequent ones, are brought together. Such rows form blocks. The product of two
+blocks adds up, column by column, how many n-grams their rows share, and leaves out pairs whose
+sizes are too far apart. Each product returns the links that join its rows, not all pairs.
 """
 
 from __future__ import annotations
@@ -68,8 +68,12 @@ def sums_by(group: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return low + (high << np.uint64(32))
 
 
-def part_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
-    """For each set the keys of its parts, in its own size class and, if need be, the one below.
+def part_rows(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the parts of each set, in its own size class and, if need be, the one below.
+
+    Returned are the keys, whose they are, and twice the number of keys that this set can spare in
+    this class, plus one for the class below. Close sets have at least one key more than that in
+    common, so each of them may leave out so many of those that come first in any common order.
 
     Empty parts are equal in sets that have nothing in common. A set with more filled parts than
     columns can differ shares a filled one with every close set, so only the others give empty ones.
@@ -77,7 +81,7 @@ def part_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.nda
     ends = size_classes(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(ends, sizes, "right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    found: list[list[np.ndarray]] = [[] for _ in sizes]
+    found = []
     spread = mix(grams)
     for below in (0, 1):
         level = own - below
@@ -92,32 +96,34 @@ def part_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.nda
         sums = sums_by(first[owner[mine]] + part, spread[mine] >> np.uint64(1), total)
         filled = np.bincount(first[owner[mine]] + part, minlength=total) > 0
         holder = np.repeat(np.flatnonzero(used), parts[used])
-        given = filled | (np.bincount(holder, filled, len(sizes)) <= differ)[holder]
+        more = np.bincount(holder, filled, len(sizes)).astype(np.int64) - differ
+        given = filled | (more <= 0)[holder]
         number = np.arange(total) - np.repeat(first[used], parts[used])
         salt = np.repeat(level[used], parts[used]) * 1_000_003 + number
         keys = mix(sums + mix(salt.astype(np.uint64))).view(np.int64)
-        for i, start in zip(np.flatnonzero(used), first[used]):
-            found[i].append(keys[start:start + parts[i]][given[start:start + parts[i]]])
-    return [np.concatenate(k) if k else np.empty(0, np.int64) for k in found]
+        found.append((keys[given], holder[given], (2 * np.maximum(more - 1, 0) + below)[holder[given]]))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def part_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The keys of the parts of each set."""
+    keys, holder, _ = part_rows(grams, sizes, percent)
+    return [keys[holder == i] for i in range(len(sizes))]
 
 
-def shared_parts(keys: list[np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows (key, set) by which sets with an equal part find each other, from the part keys of several sets.
+def candidates(parts: DataFrame) -> DataFrame:
+    """Links (a, b) that join all sets which may be close, from rows (part, set_hash, spare).
 
-    A part that several of the sets have is sent on for one of them only. The others meet that one
-    under a key of their own, so that a part in very many sets stays a small group.
+    Each set leaves out the most frequent of its parts, as many as it can spare. Those are the parts
+    that hold nothing but a common passage, which would chain sets that are far apart.
     """
-    first = np.unique(ids, return_index=True)[1]
-    part = np.concatenate([keys[i] for i in first]) if len(first) else np.empty(0, np.int64)
-    holder = np.repeat(ids[first], [len(keys[i]) for i in first])
-    order = np.lexsort((holder, part))
-    part, holder = part[order], holder[order]
-    start = np.flatnonzero(np.diff(part, prepend=part[:1] - 1))
-    least = np.repeat(holder[start], np.diff(start, append=len(part)))
-    pairs = np.unique(np.stack([least, holder], 1)[least != holder], axis=0)
-    own = mix(pairs[:, 0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + pairs[:, 1].view(np.uint64)).view(np.int64) \
-        if len(pairs) else np.empty(0, np.int64)
-    return np.concatenate([part[start], own, own]), np.concatenate([holder[start], pairs[:, 0], pairs[:, 1]])
+    part = Window.partitionBy("part")
+    shared = (parts.withColumns({"holders": F.count(F.lit(1)).over(part), "least": F.min("set_hash").over(part),
+                                 "most": F.max("set_hash").over(part)}).filter("least < most").drop("least", "most"))
+    place = F.dense_rank().over(Window.partitionBy("set_hash", "spare").orderBy(F.desc("holders"), "part"))
+    kept = shared.withColumn("place", place).filter("place > shiftright(spare, 1)").select("part", "set_hash")
+    return (kept.withColumn("first", F.min("set_hash").over(part)).filter("set_hash > first")
+            .select(F.col("set_hash").alias("a"), F.col("first").alias("b")))
 
 
 def close_rows(sizes: np.ndarray, grams: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -197,14 +203,16 @@ def similar_sets(docs: DataFrame, keep: list[str], percent: int = PERCENT, text:
         for batch in batches:
             for _, part in slices(batch.column(0).to_pylist()):
                 grams, sizes = ngram_sets(part, ngram)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, shared_parts(part_keys(grams, sizes, percent), set_ids(grams, sizes)))),
-                                                 names=["part", "set_hash"])
+                ids = set_ids(grams, sizes)
+                keys, holder, spare = part_rows(grams, sizes, percent)
+                once = np.isin(holder, np.unique(ids, return_index=True)[1])  # equal sets have equal parts
+                yield pa.RecordBatch.from_arrays([pa.array(c[once]) for c in (keys, ids[holder], spare)],
+                                                 names=["part", "set_hash", "spare"])
 
     outputs = T.StructType().add("n_shingles", T.LongType()).add("set_hash", T.LongType())
     rows = map_texts(keyed, outputs, describe, [*keep, text_key], text).checkpoint()
-    met = docs.select(F.col(text).cast("binary")).mapInArrow(parts, "part long, set_hash long").withColumn(
-        "first", F.min("set_hash").over(Window.partitionBy("part")))
-    near = components(met.filter("set_hash > first").select(F.col("set_hash").alias("a"), F.col("first").alias("b"))).checkpoint()
+    met = docs.select(F.col(text).cast("binary")).mapInArrow(parts, "part long, set_hash long, spare long")
+    near = components(candidates(met)).checkpoint()
 
     one = (rows.join(near.select(F.col("node").alias("set_hash"), "root"), "set_hash")
            .groupBy("set_hash", "root").agg(F.min(text_key).alias(text_key), F.first("n_shingles").alias("size")).checkpoint())

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from emporia.llm.shingle_join import keep_one_of_each, ngram_sets, part_keys, similar_sets
+from emporia.llm.shingle_join import candidates, keep_one_of_each, ngram_sets, part_keys, part_rows, similar_sets
 
 
 def shingles(text, n=3):
@@ -78,3 +78,15 @@ def test_groups_of_many_blocks(spark, monkeypatch):
     for r in similar_sets(docs, ["doc_id"], 90).collect():
         groups.setdefault(r.set_id, set()).add(r.doc_id)
     assert {frozenset(g) for g in groups.values()} == expected(texts, 90)
+
+
+def test_common_passages_make_no_candidates(spark):
+    """Made-up texts with a passage in common are not chained; near copies among them still meet."""
+    passage = [f"p{i}" for i in range(40)]
+    texts = [[*(f"t{i}w{j}" for j in range(400)), *passage] for i in range(60)]
+    texts.append([*texts[0][:200], "new", *texts[0][201:]])
+    grams, sizes = ngram_sets([" ".join(t).encode() for t in texts], 5)
+    keys, holder, spare = part_rows(grams, sizes, 80)
+    assert len(np.unique(keys)) < len(keys) - 60  # the passage fills parts of its own
+    rows = spark.createDataFrame(list(zip(keys.tolist(), holder.tolist(), spare.tolist())), "part long, set_hash long, spare long")
+    assert {(r.a, r.b) for r in candidates(rows).collect()} == {(60, 0)}
