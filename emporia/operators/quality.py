@@ -157,6 +157,16 @@ WRITTEN_PARENTS = {"payments": ("order_id", "shop_orders"), "product_images": ("
                    "price_history": ("product_id", "products")}
 
 
+def _dealt(rows: DataFrame, column: str) -> DataFrame:
+    """Rows that have the column, dealt by it to as many tasks as shuffles have.
+
+    Adaptive execution would merge them into few tasks, as keys compress well, and a task that
+    compares keys holds all of its own.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.filter(F.col(column).isNotNull()).repartition(parts, column)
+
+
 def audit_written_tables(store: Store) -> DataFrame:
     """Every constraint of payments, product images and the price log.
 
@@ -164,23 +174,26 @@ def audit_written_tables(store: Store) -> DataFrame:
     only its own rule.
     """
     out = []
+    by_order = _dealt(store["payments"].select("payment_id", "order_id"), "order_id")
     for table, (column, parent) in WRITTEN_PARENTS.items():
         given = store[table]
         first = given.columns[0]
         found = lambda rows, rule: rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                                                F.col(first).cast("string").alias("key"))
-        out.append(found(given.filter(F.col(first).isNotNull()).groupBy(first).count().filter("count > 1"), "pk_duplicate"))
+        out.append(found(_dealt(given.select(first), first).groupBy(first).count().filter("count > 1"), "pk_duplicate"))
         failures = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in given.columns if c != "paid_at"]
         failures += [F.when(~F.expr(holds), F.lit(rule)) for t, rule, holds in WRITTEN_RULES if t == table]
         out.append(given.select(F.lit(table).alias("table_name"), F.explode(F.array_compact(F.array(*failures))).alias("rule"),
                                 F.col(first).cast("string").alias("key")))
+        if table == "payments":  # an order has one payment, as a rule
+            out.append(found(by_order.join(store[parent].select(column), column, "left_anti"), f"fk:{column}"))
+            continue
         # references are reduced to distinct values first, so that a busy parent is one row
         orphans = (given.select(column).filter(F.col(column).isNotNull()).distinct()
                    .join(store[parent].select(column), column, "left_anti"))
         out.append(found(given.join(orphans, column, "left_semi"), f"fk:{column}"))
-    payments = store["payments"]
-    shared = (payments.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+    shared = (by_order.groupBy("order_id")
               .agg(F.min("payment_id").alias("_low"), F.max("payment_id").alias("_high")).filter("_low < _high"))
-    out.append(payments.join(shared, "order_id", "left_semi").select(
+    out.append(by_order.join(shared, "order_id", "left_semi").select(
         F.lit("payments").alias("table_name"), F.lit("unique:order_id").alias("rule"), F.col("payment_id").cast("string").alias("key")))
     return _union(out).distinct()

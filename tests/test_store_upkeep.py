@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from emporia.operators import accounts, generate, quality
@@ -85,3 +87,10 @@ def test_generated_customers_fit_the_store(spark, sf_small):
     assert made.columns == SCHEMAS["customers"].fieldNames()
     rows = made.collect()
     assert len({r.email.lower() for r in rows}) == len(rows) and not any(None in r for r in rows)
+
+
+def test_audited_keys_are_spread_over_all_tasks(spark, sf_small):
+    """Adaptive execution would merge well compressed keys into one task that holds them all."""
+    plan = upkeep.audit_written_tables(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    for key in ("payment_id", "order_id", "image_id", "id"):
+        assert re.search(rf"hashpartitioning\({key}#\d+L?, \d+\), REPARTITION_BY_NUM", plan), key
